@@ -1,0 +1,32 @@
+"""Joins whose broadcast side is admitted only after a size check.
+
+Replicating a dimension to every executor avoids shuffling the large side,
+but the replicated side must be known to be small.  ``sized_broadcast``
+counts the candidate side first; above the limit the join falls back to a
+shuffled sort-merge join, where adaptive execution splits skewed partitions
+(a heavily played song) instead of sending them to one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("soundstar.broadcast.maxRows", None)
+    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+
+
+def sized_broadcast(small: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Return ``small`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    The count is an action over the small side only.  Beyond the limit the
+    frame is returned unchanged and the planner chooses a shuffled join.
+    """
+    limit = broadcast_limit(small) if max_rows is None else max_rows
+    # Stop counting as soon as the limit is passed: the side is then large.
+    n = small.limit(limit + 1).count()
+    return F.broadcast(small) if n <= limit else small
