@@ -175,7 +175,45 @@ def constraint_violation_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-__all__ = ["STAGING_EVENTS", "STAGING_SONGS"]
+def dedupe_listen_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct log records with their delivery counts, written as a table."""
+    from soundstar.plans.log_reports import dedupe_rows
+
+    wh = new_warehouse(spark, "dedupe")
+    out = wh.qualified("listen_log_deduplicated")
+    dedupe_rows(tables.listen_log(spark, folder)).write.format("parquet").option(
+        "path", wh.location("listen_log_deduplicated")).saveAsTable(out)
+    return spark.table(out)
+
+
+def upsert_users_dimension(spark: SparkSession, folder: str, batch_rows: int = 1 << 20
+                           ) -> DataFrame:
+    """Merge the log, in arrival order and in batches, into a one-row-per-user table.
+
+    Batches are consecutive row ranges of each log file, taken in file
+    order.  Each merge writes a new version of the table, which also cuts
+    the lineage, so a lost executor recomputes at most one batch.
+    """
+    from soundstar.plans.log_reports import merge_users, user_candidates
+
+    log = tables.listen_log_in_arrival_order(spark, folder).withColumn(
+        "_batch", F.floor(F.col("_row") / batch_rows))
+    batches = [(r["_file"], r["_batch"]) for r in
+               log.select("_file", "_batch").distinct().orderBy("_file", "_batch").collect()]
+    wh = new_warehouse(spark, "users_upsert")
+    state = None
+    for i, (path, b) in enumerate(batches):
+        batch = user_candidates(log.where((F.col("_file") == path) & (F.col("_batch") == b)))
+        merged = merge_users(state, batch)
+        name = f"users_v{i}"
+        merged.write.format("parquet").option("path", wh.location(name)).saveAsTable(wh.qualified(name))
+        state = wh.table(name)
+    if state is None:
+        state = merge_users(None, user_candidates(log))
+    from soundstar.functions.timeparts import epoch_ms_to_instant
+
+    return state.select("user_id", "first_name", "last_name", "gender", "level",
+                        epoch_ms_to_instant("ts").alias("updated_at"))
 
 
 # Reference SQL (DuckDB dialect) stating what the star builders return, over

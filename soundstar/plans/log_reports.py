@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from soundstar.functions.timeparts import (epoch_ms_to_date, epoch_ms_to_instant,
-                                           epoch_ms_to_second, week_start)
+from soundstar.functions.timeparts import epoch_ms_to_date, epoch_ms_to_instant, week_start
 from soundstar.operators.joins import sized_broadcast
 from soundstar.operators.ordered import hour_bucket, previous_row, running_max
 from soundstar.plans import star
@@ -462,4 +461,278 @@ def artists_one_per_id(spark: SparkSession, folder: str) -> DataFrame:
         F.col("m.v.latitude").alias("latitude"), F.col("m.v.longitude").alias("longitude"))
 
 
-__all__ = ["epoch_ms_to_second"]
+# Reference SQL (DuckDB dialect) for the reports above, over views named after
+# the delivered tables.  The tests compare each report with its statement.
+ANONYMOUS_SESSION_ATTRIBUTION_SQL = """
+SELECT sessionId AS session_id,
+       count(*) FILTER (WHERE userId IS NULL OR userId = '') AS anonymous_events,
+       make_timestamp(min(ts) FILTER (WHERE userId IS NULL OR userId = '') * 1000) AS first_anonymous_at,
+       CASE WHEN count(DISTINCT userId) FILTER (WHERE userId <> '') = 1
+            THEN max(userId) FILTER (WHERE userId <> '') END AS user_id,
+       count(DISTINCT userId) FILTER (WHERE userId <> '') AS users_seen
+FROM listen_log GROUP BY sessionId
+HAVING count(*) FILTER (WHERE userId IS NULL OR userId = '') > 0
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE userId <> '')
+SELECT userId AS user_id, sessionId AS session_id, make_timestamp(min(ts) * 1000) AS start_at,
+       make_timestamp(max(ts) * 1000) AS end_at, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT (artist, song)) FILTER (WHERE page = 'NextSong') AS songs,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS listened_seconds,
+       (max(ts) - min(ts)) / 1000 AS duration_seconds
+FROM d GROUP BY 1, 2
+"""
+
+SESSIONIZE_BY_INACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE userId <> ''),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY userId ORDER BY ts) AS p FROM d),
+s AS (SELECT *, sum(CASE WHEN p IS NULL OR ts - p > 1800000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY userId ORDER BY ts, p NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS session_start,
+       make_timestamp(max(ts) * 1000) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS logged_sessions
+FROM s GROUP BY userId, sid
+"""
+
+LEVEL_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT userId, ts, level FROM listen_log
+           WHERE userId <> '' AND level IS NOT NULL),
+g AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS pl FROM r)
+SELECT * FROM g WHERE pl IS NULL OR pl <> level
+"""
+
+USERS_LEVEL_HISTORY_SQL = f"""
+WITH s AS ({LEVEL_RUNS_SQL}),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY userId ORDER BY ts, level) AS nx FROM s)
+SELECT userId AS user_id, level, make_timestamp(ts * 1000) AS valid_from,
+       make_timestamp(nx * 1000) AS valid_to, nx IS NULL AS is_current
+FROM n
+"""
+
+DAILY_LEVEL_CHANGES_SQL = f"""
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS change_date,
+       count(*) FILTER (WHERE level = 'paid' AND pl = 'free') AS upgrades,
+       count(*) FILTER (WHERE level = 'free' AND pl = 'paid') AS downgrades
+FROM ({LEVEL_RUNS_SQL}) WHERE pl IS NOT NULL GROUP BY 1
+"""
+
+USERS_LATEST_LEVEL_SQL = """
+WITH p AS (SELECT CAST(CAST(trim(userId) AS INTEGER) AS VARCHAR) AS user_id, *
+           FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, level DESC NULLS LAST,
+             firstName DESC NULLS LAST, lastName DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+      FROM p)
+SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM r WHERE rn = 1
+"""
+
+UPSERT_USERS_DIMENSION_SQL = """
+WITH p AS (SELECT userId AS user_id, * FROM listen_log WHERE userId <> '' AND level IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, level DESC NULLS LAST,
+             firstName DESC NULLS LAST, lastName DESC NULLS LAST, gender DESC NULLS LAST) AS rn
+      FROM p)
+SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level,
+       make_timestamp(ts * 1000) AS updated_at
+FROM r WHERE rn = 1
+"""
+
+DAILY_LISTENING_SECONDS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> '')
+SELECT userId AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS play_date, count(*) AS plays,
+       sum(length) AS seconds,
+       coalesce(sum(length) FILTER (WHERE level = 'paid'), 0) AS paid_seconds
+FROM d GROUP BY 1, 2
+"""
+
+NEW_VS_RETURNING_LISTENERS_SQL = """
+WITH p AS (SELECT userId, ts, CAST(make_timestamp(ts * 1000) AS DATE) AS d FROM listen_log
+           WHERE page = 'NextSong' AND userId <> ''),
+f AS (SELECT userId, CAST(make_timestamp(min(ts) * 1000) AS DATE) AS fd FROM p GROUP BY 1),
+x AS (SELECT DISTINCT userId, d FROM p)
+SELECT d AS play_date, count(*) AS listeners, count(*) FILTER (WHERE d = fd) AS new_listeners,
+       count(*) FILTER (WHERE d <> fd) AS returning_listeners
+FROM x JOIN f USING (userId) GROUP BY 1
+"""
+
+WEEKLY_ACTIVE_USERS_SQL = """
+SELECT CAST(isoyear(t) AS INTEGER) AS iso_year, CAST(week(t) AS INTEGER) AS iso_week,
+       count(DISTINCT userId) AS active_users,
+       count(DISTINCT userId) FILTER (WHERE page = 'NextSong') AS listeners,
+       count(DISTINCT userId) FILTER (WHERE level = 'paid') AS paid_users
+FROM (SELECT *, make_timestamp(ts * 1000) AS t FROM listen_log WHERE userId <> '') GROUP BY 1, 2
+"""
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS wk
+           FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+c AS (SELECT userId, min(wk) AS cohort_week FROM w GROUP BY 1),
+a AS (SELECT cohort_week, CAST((wk - cohort_week) // 7 AS INTEGER) AS week_offset, count(*) AS users
+      FROM w JOIN c USING (userId) GROUP BY 1, 2),
+z AS (SELECT cohort_week, users AS cohort_size FROM a WHERE week_offset = 0)
+SELECT a.cohort_week, a.week_offset, a.users, z.cohort_size, a.users / z.cohort_size AS retention
+FROM a JOIN z USING (cohort_week)
+"""
+
+CHURNED_USERS_SQL = """
+WITH c AS (SELECT * FROM listen_log WHERE page = 'Cancellation Confirmation' AND userId <> ''),
+f AS (SELECT userId, min(ts) AS cts FROM c GROUP BY 1),
+a AS (SELECT c.userId, f.cts, c.level, c.registration,
+             row_number() OVER (PARTITION BY c.userId ORDER BY c.level DESC NULLS LAST,
+                                c.registration DESC NULLS LAST) AS rn
+      FROM c JOIN f ON c.userId = f.userId AND c.ts = f.cts),
+p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+b AS (SELECT p.userId, count(*) AS n FROM p JOIN f ON p.userId = f.userId AND p.ts < f.cts GROUP BY 1)
+SELECT a.userId AS user_id, make_timestamp(a.cts * 1000) AS cancelled_at, a.level,
+       coalesce(b.n, 0) AS plays_before,
+       CAST(floor((a.cts - a.registration) / 86400000) AS BIGINT) AS days_registered
+FROM a LEFT JOIN b USING (userId) WHERE rn = 1
+"""
+
+USER_ATTRIBUTE_CONFLICTS_SQL = "WITH v AS (" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT userId AS user_id, '{a}' AS attribute, {a} AS value FROM listen_log "
+    f"WHERE userId <> '' AND {a} IS NOT NULL"
+    for a in ["firstName", "lastName", "gender", "location", "userAgent"]) + """)
+SELECT user_id, attribute, CAST(count(*) AS INTEGER) AS value_count, list_sort(list(value)) AS value_list
+FROM v GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+PAGE_COUNTS_BY_DAY_SQL = """
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, page, count(*) AS events,
+       count(DISTINCT userId) FILTER (WHERE userId <> '') AS users,
+       count(*) FILTER (WHERE userId IS NULL OR userId = '') AS anonymous_events,
+       count(*) FILTER (WHERE status = 404) AS errors
+FROM listen_log GROUP BY 1, 2
+"""
+
+DEDUPE_LISTEN_LOG_SQL = "SELECT *, count(*) AS copies FROM listen_log GROUP BY ALL"
+
+SONG_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+g AS (SELECT lag(artist) OVER w AS fa, lag(song) OVER w AS fs, artist, song,
+             row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY userId, sessionId
+                          ORDER BY ts, itemInSession, artist NULLS FIRST, song NULLS FIRST))
+SELECT fa AS from_artist, fs AS from_song, artist AS to_artist, song AS to_song,
+       count(*) AS transitions
+FROM g WHERE rn > 1 GROUP BY 1, 2, 3, 4
+"""
+
+SONG_FEEDBACK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log
+           WHERE userId <> '' AND page IN ('NextSong', 'Like', 'Dislike')),
+k AS (SELECT *, CASE WHEN page = 'NextSong' THEN 0 ELSE 1 END AS kind FROM d),
+l AS (SELECT *, max(CASE WHEN kind = 0 THEN {'ts': ts, 'item': itemInSession,
+                                           'artist': artist, 'song': song} END)
+                OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, kind
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp FROM k),
+u AS (SELECT artist, song, 1 AS p, 0 AS li, 0 AS di FROM k WHERE kind = 0
+      UNION ALL
+      SELECT lp.artist, lp.song, 0, CASE WHEN page = 'Like' THEN 1 ELSE 0 END,
+             CASE WHEN page = 'Dislike' THEN 1 ELSE 0 END
+      FROM l WHERE kind = 1 AND lp IS NOT NULL)
+SELECT artist, song, CAST(sum(p) AS BIGINT) AS plays, CAST(sum(li) AS BIGINT) AS likes,
+       CAST(sum(di) AS BIGINT) AS dislikes
+FROM u GROUP BY 1, 2
+"""
+
+CATALOG_PAIRS_SQL = """SELECT DISTINCT artist_name, title FROM song_records
+WHERE artist_name IS NOT NULL AND title IS NOT NULL"""
+
+UNMATCHED_PLAYS_SQL = f"""
+WITH c AS ({CATALOG_PAIRS_SQL})
+SELECT artist, song, count(*) AS plays, count(DISTINCT userId) FILTER (WHERE userId <> '') AS listeners,
+       make_timestamp(min(ts) * 1000) AS first_played
+FROM listen_log l
+WHERE page = 'NextSong'
+  AND NOT EXISTS (SELECT 1 FROM c WHERE c.artist_name = l.artist AND c.title = l.song)
+GROUP BY 1, 2
+"""
+
+_NORM = "regexp_replace(trim(lower(nfc_normalize({c}))), '\\s+', ' ', 'g')"
+
+NORMALIZED_MATCH_GAIN_SQL = f"""
+WITH p AS (SELECT artist, song FROM listen_log WHERE page = 'NextSong'),
+c AS ({CATALOG_PAIRS_SQL}),
+n AS (SELECT DISTINCT {_NORM.format(c='artist_name')} AS a, {_NORM.format(c='title')} AS t FROM c),
+m AS (SELECT EXISTS (SELECT 1 FROM c WHERE c.artist_name = p.artist AND c.title = p.song) AS e,
+             EXISTS (SELECT 1 FROM n WHERE n.a = {_NORM.format(c='p.artist')}
+                                      AND n.t = {_NORM.format(c='p.song')}) AS x
+      FROM p)
+SELECT count(*) AS plays, count(*) FILTER (WHERE e) AS exact_matched,
+       count(*) FILTER (WHERE x) AS normalized_matched,
+       count(*) FILTER (WHERE x) - count(*) FILTER (WHERE e) AS gained
+FROM m
+"""
+
+AMBIGUOUS_CATALOG_MATCHES_SQL = """
+WITH a AS (SELECT artist_name, title, list_sort(list(DISTINCT song_id)) AS song_ids,
+                  list_sort(list(DISTINCT artist_id)) AS artist_ids
+           FROM song_records WHERE artist_name IS NOT NULL AND title IS NOT NULL
+           GROUP BY 1, 2 HAVING count(DISTINCT song_id) >= 2),
+p AS (SELECT artist, song, count(*) AS n FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2)
+SELECT a.artist_name, a.title, a.song_ids, a.artist_ids, coalesce(p.n, 0) AS plays
+FROM a LEFT JOIN p ON p.artist = a.artist_name AND p.song = a.title
+"""
+
+CATALOG_MATCH_RATE_BY_DAY_SQL = """
+WITH p AS (SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS d, artist, song FROM listen_log
+           WHERE page = 'NextSong'),
+r AS (SELECT artist_name, title, count(*) AS m FROM song_records
+      WHERE artist_name IS NOT NULL AND title IS NOT NULL GROUP BY 1, 2)
+SELECT d AS play_date, count(*) AS plays, count(r.m) AS matched_plays,
+       count(r.m) / count(*) AS match_rate, CAST(coalesce(sum(r.m), 0) AS BIGINT) AS fact_rows
+FROM p LEFT JOIN r ON p.artist = r.artist_name AND p.song = r.title GROUP BY 1
+"""
+
+HEAVY_HITTER_SONGS_SQL = """
+WITH p AS (SELECT artist, song, count(*) AS n FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2),
+t AS (SELECT sum(n) AS tot FROM p)
+SELECT artist, song, n AS estimated_plays, CAST(tot AS BIGINT) AS total_plays
+FROM p, t WHERE n >= 0.005 * tot
+"""
+
+CATALOG_CONFLICTS_SQL = """
+SELECT song_id, count(*) AS records,
+       count(DISTINCT (num_songs, artist_id, artist_latitude, artist_longitude, artist_location,
+                       artist_name, song_id, title, duration, year)) AS versions,
+       count(DISTINCT title) AS titles, count(DISTINCT duration) AS durations,
+       count(DISTINCT year) AS years
+FROM song_records GROUP BY 1 HAVING count(*) >= 2
+"""
+
+ARTIST_LOCATION_VARIANTS_SQL = """
+WITH a AS (
+  SELECT artist_id,
+         coalesce(list_sort(list(DISTINCT artist_location) FILTER (WHERE artist_location IS NOT NULL)),
+                  []::VARCHAR[]) AS locations,
+         coalesce(list_sort(list(DISTINCT artist_name) FILTER (WHERE artist_name IS NOT NULL)),
+                  []::VARCHAR[]) AS names,
+         count(DISTINCT (artist_latitude, artist_longitude))
+           FILTER (WHERE artist_latitude IS NOT NULL AND artist_longitude IS NOT NULL) AS coordinate_pairs,
+         count(*) AS records
+  FROM song_records GROUP BY 1)
+SELECT * FROM a WHERE len(locations) > 1 OR len(names) > 1 OR coordinate_pairs > 1
+"""
+
+SONGS_PER_ARTIST_SQL = """
+SELECT artist_id, count(DISTINCT song_id) AS songs, count(DISTINCT title) AS titles,
+       coalesce(list_sort(list(DISTINCT artist_name) FILTER (WHERE artist_name IS NOT NULL)),
+                []::VARCHAR[]) AS names,
+       CAST(min(year) FILTER (WHERE year > 0) AS INTEGER) AS first_year,
+       CAST(max(year) FILTER (WHERE year > 0) AS INTEGER) AS last_year
+FROM song_records GROUP BY 1
+"""
+
+ARTISTS_ONE_PER_ID_SQL = """
+WITH d AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                  artist_latitude AS lat, artist_longitude AS lon
+           FROM song_records WHERE artist_id IS NOT NULL),
+c AS (SELECT artist_id, name, location, CAST(lat AS DECIMAL(9,0)) AS latitude,
+             CAST(lon AS DECIMAL(9,0)) AS longitude FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY name NULLS LAST,
+             location NULLS LAST, latitude NULLS LAST, longitude NULLS LAST) AS rn FROM c)
+SELECT artist_id, name, location, latitude, longitude FROM r WHERE rn = 1
+"""
