@@ -614,7 +614,8 @@ WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId
 g AS (SELECT lag(artist) OVER w AS fa, lag(song) OVER w AS fs, artist, song,
              row_number() OVER w AS rn
       FROM d WINDOW w AS (PARTITION BY userId, sessionId
-                          ORDER BY ts, itemInSession, artist NULLS FIRST, song NULLS FIRST))
+                          ORDER BY ts NULLS FIRST, itemInSession NULLS FIRST, artist NULLS FIRST,
+                                   song NULLS FIRST))
 SELECT fa AS from_artist, fs AS from_song, artist AS to_artist, song AS to_song,
        count(*) AS transitions
 FROM g WHERE rn > 1 GROUP BY 1, 2, 3, 4
@@ -624,9 +625,10 @@ SONG_FEEDBACK_SQL = """
 WITH d AS (SELECT DISTINCT * FROM listen_log
            WHERE userId <> '' AND page IN ('NextSong', 'Like', 'Dislike')),
 k AS (SELECT *, CASE WHEN page = 'NextSong' THEN 0 ELSE 1 END AS kind FROM d),
-l AS (SELECT *, max(CASE WHEN kind = 0 THEN {'ts': ts, 'item': itemInSession,
-                                           'artist': artist, 'song': song} END)
-                OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, kind
+l AS (SELECT *, arg_max(CASE WHEN kind = 0 THEN {'artist': artist, 'song': song} END,
+                        CASE WHEN kind = 0 THEN {'ts': ts, 'item': coalesce(itemInSession, -1),
+                                                 'a': coalesce(artist, ''), 's': coalesce(song, '')} END)
+                OVER (PARTITION BY userId, sessionId ORDER BY ts, itemInSession NULLS FIRST, kind
                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lp FROM k),
 u AS (SELECT artist, song, 1 AS p, 0 AS li, 0 AS di FROM k WHERE kind = 0
       UNION ALL

@@ -62,7 +62,7 @@ class Warehouse:
         return f"{self.root}/{table}{suffix}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.db)
+        return self.spark.catalog.tableExists(f"{self.db}.{table}")
 
     # -- definition -------------------------------------------------------
     def create(self, spec: TableSpec, layout: bool = False,

@@ -40,10 +40,23 @@ DIGITS = r"^[0-9]+$"
 
 # -- listing ------------------------------------------------------------------
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """binaryFile rows (path, modificationTime, length[, content]) under ``root/prefix*``."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .load(f"{root.rstrip('/')}/{prefix}*"))
+    """binaryFile rows (path, modificationTime, length[, content]) under ``root/prefix*``.
+
+    A prefix that matches nothing gives an empty frame.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(f"{root.rstrip('/')}/{prefix}*"))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], BINARY_FILE_SCHEMA)
 
 
 def relative(path: Column, root: str) -> Column:
