@@ -738,3 +738,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY name NULLS LA
              location NULLS LAST, latitude NULLS LAST, longitude NULLS LAST) AS rn FROM c)
 SELECT artist_id, name, location, latitude, longitude FROM r WHERE rn = 1
 """
+
+HOURLY_SONG_PLAYS_SQL = """
+SELECT make_timestamp((ts - ts % 3600000) * 1000) AS hour_start, artist, song, count(*) AS plays
+FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2, 3
+"""
+
+PLAYS_PER_MINUTE_SQL = """
+SELECT make_timestamp((ts - ts % 60000) * 1000) AS window_start, count(*) AS plays
+FROM listen_log WHERE page = 'NextSong' GROUP BY 1
+"""

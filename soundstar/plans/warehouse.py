@@ -107,6 +107,9 @@ class Warehouse:
 
     # -- access -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
+        # Writes from a streaming micro-batch go through that batch's own
+        # session; refresh so this session does not use a stale file listing.
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def row_count(self, name: str) -> int:
