@@ -175,6 +175,72 @@ def constraint_violation_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def star_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts, duplicate keys, orphan fact keys, unmatched plays and plays without a user."""
+    from soundstar.plans.audit import audit
+
+    events, songs = _inputs(spark, folder)
+    wh = new_warehouse(spark, "audit")
+    pipeline.build_star(wh, events, songs)
+    return audit(wh, events, songs)
+
+
+def songplays_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact joined to users, songs, artists and time: wide rows showing inflation."""
+    from soundstar.plans.audit import with_dimensions
+
+    events, songs = _inputs(spark, folder)
+    wh = new_warehouse(spark, "wide")
+    pipeline.build_star(wh, events, songs)
+    return with_dimensions(wh)
+
+
+def staging_from_tables(events: DataFrame, songs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The delivered log and catalog cast to the staging tables' columns."""
+    from soundstar.sources.landing import with_row_keys
+
+    ev = events.select(*[
+        (F.col(c.name).cast(c.type) if c.type == "string"
+         else F.nullif(F.trim(F.col(c.name).cast("string")), F.lit("")).cast(c.type)).alias(c.name)
+        for c in STAGING_EVENTS.columns if c.name != STAGING_EVENTS.generated_key])
+    ev = with_row_keys(ev, "staging_events_id", 0)
+    so = songs.select(*[
+        (F.col(c.name).cast("decimal(38,18)").cast(c.type) if c.name == "duration"
+         else F.col(c.name).cast(c.type)).alias(c.name) for c in STAGING_SONGS.columns])
+    return ev, so
+
+
+def write_star_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write staging and star tables bucketed by their layout keys and sorted by their sort keys."""
+    from soundstar.plans.specs import ALL_TABLES
+
+    events, songs = _inputs(spark, folder)
+    wh = new_warehouse(spark, "layout")
+    ev, so = staging_from_tables(events, songs)
+    wh.append(STAGING_EVENTS, ev, layout=True)
+    wh.append(STAGING_SONGS, so, layout=True)
+    pipeline.build_star(wh, wh.table("staging_events"), wh.table("staging_songs"), layout=True)
+    rows = [(t.name, wh.row_count(t.name), t.layout_key, t.sort_key) for t in ALL_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, layout_key string, "
+                                       "sort_key string")
+
+
+def table_column_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column statistics of the log and catalog as staging tables, stored beside them."""
+    from soundstar.plans.stats import column_statistics
+
+    events, songs = _inputs(spark, folder)
+    wh = new_warehouse(spark, "stats")
+    stats = column_statistics(events, "staging_events").unionByName(
+        column_statistics(songs, "staging_songs"))
+    for name, df in (("staging_events", events), ("staging_songs", songs)):
+        df.write.format("parquet").option("path", wh.location(name)).saveAsTable(wh.qualified(name))
+        wh.analyze(name)
+    stats.write.format("parquet").option("path", wh.location("column_statistics")).saveAsTable(
+        wh.qualified("column_statistics"))
+    return wh.table("column_statistics")
+
+
 def dedupe_listen_log(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct log records with their delivery counts, written as a table."""
     from soundstar.plans.log_reports import dedupe_rows
@@ -293,3 +359,49 @@ SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
        CAST(artist_longitude AS DECIMAL(9,5)) AS longitude
 FROM song_records WHERE artist_id IS NOT NULL
 """
+
+STAR_AUDIT_SQL = f"""
+WITH sp AS ({SONGPLAYS_SQL}), u AS ({USERS_SQL}), s AS ({SONGS_SQL}), a AS ({ARTISTS_SQL}),
+t AS ({TIME_SQL}),
+p AS (SELECT * FROM listen_log WHERE page = 'NextSong'),
+c AS (SELECT DISTINCT artist_name, title FROM song_records
+      WHERE artist_name IS NOT NULL AND title IS NOT NULL)
+SELECT 'row_count' AS "check", 'songplays' AS table_name, count(*) AS value FROM sp
+UNION ALL SELECT 'row_count', 'users', count(*) FROM u
+UNION ALL SELECT 'row_count', 'songs', count(*) FROM s
+UNION ALL SELECT 'row_count', 'artists', count(*) FROM a
+UNION ALL SELECT 'row_count', 'time', count(*) FROM t
+UNION ALL SELECT 'duplicate_keys', 'songplays', count(*) - count(DISTINCT songplay_id) FROM sp
+UNION ALL SELECT 'duplicate_keys', 'users', count(*) - count(DISTINCT user_id) FROM u
+UNION ALL SELECT 'duplicate_keys', 'songs', count(*) - count(DISTINCT song_id) FROM s
+UNION ALL SELECT 'duplicate_keys', 'artists', count(*) - count(DISTINCT artist_id) FROM a
+UNION ALL SELECT 'duplicate_keys', 'time', count(*) - count(DISTINCT start_time) FROM t
+UNION ALL SELECT 'orphan_keys', 'users', count(*) FROM sp WHERE user_id NOT IN (SELECT user_id FROM u)
+UNION ALL SELECT 'orphan_keys', 'songs', count(*) FROM sp WHERE song_id NOT IN (SELECT song_id FROM s)
+UNION ALL SELECT 'orphan_keys', 'artists', count(*) FROM sp WHERE artist_id NOT IN (SELECT artist_id FROM a)
+UNION ALL SELECT 'orphan_keys', 'time', count(*) FROM sp WHERE start_time NOT IN (SELECT start_time FROM t)
+UNION ALL SELECT 'unmatched_plays', 'listen_log', count(*) FROM p
+  WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.artist_name = p.artist AND c.title = p.song)
+UNION ALL SELECT 'plays_without_user', 'listen_log', count(*) FROM p WHERE userId IS NULL OR userId = ''
+"""
+
+SONGPLAYS_WITH_DIMENSIONS_SQL = f"""
+WITH sp AS ({SONGPLAYS_SQL}), u AS ({USERS_SQL}), s AS ({SONGS_SQL}), a AS ({ARTISTS_SQL}),
+t AS ({TIME_SQL})
+SELECT sp.songplay_id, sp.start_time, sp.user_id, sp.level, u.first_name, u.last_name,
+       u.level AS user_level, sp.song_id, s.title, s.year, s.duration, sp.artist_id,
+       a.name AS artist_name, a.location AS artist_location, t.hour, t.week, t.month
+FROM sp JOIN u ON u.user_id = sp.user_id JOIN s ON s.song_id = sp.song_id
+JOIN a ON a.artist_id = sp.artist_id JOIN t ON t.start_time = sp.start_time
+"""
+
+WRITE_STAR_LAYOUT_SQL = f"""
+SELECT 'staging_events' AS table_name, count(*) AS row_count, 'sessionId' AS layout_key,
+       'sessionId' AS sort_key FROM listen_log
+UNION ALL SELECT 'staging_songs', count(*), 'artist_id', 'artist_id' FROM song_records
+UNION ALL SELECT 'songplays', count(*), 'user_id', 'songplay_id' FROM ({SONGPLAYS_SQL})
+UNION ALL SELECT 'users', count(*), NULL, 'user_id' FROM ({USERS_SQL})
+UNION ALL SELECT 'songs', count(*), NULL, 'song_id' FROM ({SONGS_SQL})
+UNION ALL SELECT 'artists', count(*), NULL, 'artist_id' FROM ({ARTISTS_SQL})
+UNION ALL SELECT 'time', count(*), NULL, 'start_time' FROM ({TIME_SQL})
+"""
