@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from soundstar.functions.timeparts import epoch_ms_to_date, epoch_ms_to_instant, week_start
 from soundstar.operators.joins import sized_broadcast
-from soundstar.operators.ordered import hour_bucket, previous_row, running_max
+from soundstar.operators.ordered import hour_bucket, previous_row, running_max, running_sum
 from soundstar.plans import star
 from soundstar.sources import tables
 
@@ -280,6 +280,55 @@ def dedupe_rows(log: DataFrame) -> DataFrame:
     return log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+HOUR_MS = 3_600_000
+
+
+def _hour_pieces(intervals: DataFrame) -> DataFrame:
+    """Cut intervals [s, e) at hour boundaries: one piece per hour touched."""
+    hours = F.sequence(F.floor(F.col("s") / HOUR_MS), F.floor((F.col("e") - 1) / HOUR_MS))
+    return (intervals.where(F.col("e") > F.col("s"))
+            .withColumn("h", F.explode(hours))
+            .withColumn("cs", F.greatest("s", F.col("h") * HOUR_MS))
+            .withColumn("ce", F.least("e", (F.col("h") + 1) * HOUR_MS)))
+
+
+def _peak_per_hour(pieces: DataFrame, out: str) -> DataFrame:
+    """Largest number of pieces covering one instant, per hour.
+
+    A sweep over +1 at each start and -1 at each end, ends before starts at
+    the same instant (intervals are half-open).  The running sum is split by
+    minute inside the hour, so a crowded hour is spread over many tasks.
+    """
+    ev = (pieces.select("h", F.col("cs").alias("t"), F.lit(1).alias("d"))
+          .unionByName(pieces.select("h", F.col("ce").alias("t"), F.lit(-1).alias("d")))
+          .withColumn("_m", F.floor(F.col("t") / 60_000)))
+    run = running_sum(ev, ["h"], "_m", ["t", "d"], "d", "cover")
+    return run.groupBy("h").agg(F.max("cover").cast("bigint").alias(out))
+
+
+def peak_concurrent_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak simultaneous plays and listeners per UTC hour, each play lasting its length."""
+    d = _distinct_log(spark, folder).where(is_play() & F.col("length").isNotNull())
+    iv = d.select(F.col("ts").alias("s"),
+                  (F.col("ts") + F.round(F.col("length") * 1000).cast("bigint")).alias("e"),
+                  F.when(has_user(), F.col("userId")).alias("u"))
+    pieces = _hour_pieces(iv).persist()
+    plays = _peak_per_hour(pieces, "peak_plays")
+    # A listener counts once however many of their plays overlap: merge each
+    # user's overlapping pieces within the hour before the sweep.
+    up = pieces.where(F.col("u").isNotNull()).withColumn("_m", F.floor(F.col("cs") / 60_000))
+    up = running_max(up, ["u", "h"], "_m", ["cs", "ce"], "ce", "_reach", inclusive=False)
+    up = up.withColumn("_start", F.when(F.col("_reach").isNull() | (F.col("cs") >= F.col("_reach")),
+                                        F.col("cs")))
+    up = running_max(up, ["u", "h"], "_m", ["cs", "ce"], "_start", "_group")
+    merged = up.groupBy("u", "h", "_group").agg(F.min("cs").alias("cs"), F.max("ce").alias("ce"))
+    listeners = _peak_per_hour(merged, "peak_listeners")
+    return (plays.join(listeners, "h", "left")
+            .select(F.timestamp_add("MILLISECOND", F.col("h") * HOUR_MS,
+                                    F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).alias("hour_start"),
+                    "peak_plays", F.coalesce("peak_listeners", F.lit(0)).cast("bigint").alias("peak_listeners")))
+
+
 # -- play sequences -----------------------------------------------------------
 
 def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -748,3 +797,17 @@ PLAYS_PER_MINUTE_SQL = """
 SELECT make_timestamp((ts - ts % 60000) * 1000) AS window_start, count(*) AS plays
 FROM listen_log WHERE page = 'NextSong' GROUP BY 1
 """
+
+PEAK_CONCURRENT_LISTENERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND length IS NOT NULL),
+i AS (SELECT ts AS s, ts + CAST(round(length * 1000) AS BIGINT) AS e,
+             CASE WHEN userId <> '' THEN userId END AS u FROM d),
+v AS (SELECT * FROM i WHERE e > s),
+h AS (SELECT DISTINCT unnest(range(s // 3600000, (e - 1) // 3600000 + 1)) AS hr FROM v),
+c AS (SELECT hr, hr * 3600000 AS t FROM h UNION SELECT s // 3600000, s FROM v),
+cov AS (SELECT c.hr, c.t, count(*) AS plays, count(DISTINCT v.u) AS listeners
+        FROM c JOIN v ON v.s <= c.t AND c.t < v.e GROUP BY 1, 2)
+SELECT make_timestamp(hr * 3600000 * 1000) AS hour_start, max(plays) AS peak_plays,
+       max(listeners) AS peak_listeners
+FROM cov GROUP BY hr
+"""
