@@ -35,31 +35,32 @@ def dense_keys(
 ) -> DataFrame:
     """Add ``key`` = ``start`` + global rank of each row by ``order``.
 
-    ``bucket`` must name a column of ``df`` that is non-decreasing in
-    ``order`` (the first sort column, or a truncation of it).  ``order``
+    ``bucket`` must name a non-NULL column of ``df`` that is non-decreasing
+    in ``order`` (the first sort column, or a truncation of it).  ``order``
     must be a total order over the rows, e.g. every column of distinct rows.
-    ``start`` may be a literal or a one-row scalar column expression.
+    Rows are shuffled once by ``bucket``; the rank inside the bucket and the
+    bucket's row count both run on that partitioning (the planner reuses the
+    one exchange for both), and only the small table of bucket offsets moves
+    again.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    counts = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    part = df.repartition(bucket)
+    ranked = part.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)) - 1)
+    counts = part.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     # Running sum over one row per bucket.  The bucket table is bounded by
     # the number of distinct bucket values, independent of row count.
-    running = Window.orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
+    running = Window.orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        bucket,
-        F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_bucket_offset"),
-        "_bucket_rows",
-    )
-    within = Window.partitionBy(bucket).orderBy(*order)
-    keyed = (df.join(offsets, on=df[bucket].eqNullSafe(offsets[bucket]))
-             .drop(offsets[bucket])
-             .withColumn("_rank", F.row_number().over(within) - 1))
-    value = (start_col.cast("bigint") + F.col("_bucket_offset") + F.col("_rank"))
+        bucket, F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_bucket_offset"))
+    # A left join keeps the planner from adding a filter to the ranked side
+    # only, so both sides share one exchange; every bucket has an offset.
+    keyed = ranked.join(offsets, bucket, "left")
+    value = start_col.cast("bigint") + F.col("_bucket_offset") + F.col("_rank")
     if key_type == "int":
         value = F.when(value > INT_MAX,
                        F.raise_error(F.lit(f"{key}: surrogate key exceeds the 32-bit range"))
                        ).otherwise(value).cast("int")
     else:
         value = value.cast(key_type)
-    return keyed.withColumn(key, value).drop("_bucket_offset", "_bucket_rows", "_rank")
+    return keyed.withColumn(key, value).drop("_bucket_offset", "_rank")

@@ -105,7 +105,12 @@ def sessionize_by_inactivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def _level_runs(spark: SparkSession, folder: str) -> DataFrame:
     """First rows of each user's maximal runs of equal level, with the run before."""
-    rows = (_log(spark, folder).where(has_user() & F.col("level").isNotNull())
+    return level_run_starts(_log(spark, folder))
+
+
+def level_run_starts(log: DataFrame) -> DataFrame:
+    """First rows (userId, ts, level) of each user's runs of equal level; ``prev`` is the row before."""
+    rows = (log.where(has_user() & F.col("level").isNotNull())
             .select("userId", "ts", "level").distinct()
             .withColumn("_b", hour_bucket("ts")))
     prev = previous_row(rows, ["userId"], "_b", ["ts", "level"], ["ts", "level"], out="prev")

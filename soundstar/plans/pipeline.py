@@ -38,7 +38,7 @@ def star_rows(table: str, events: DataFrame, songs: DataFrame, options: dict | N
     """Rows of one star table, before keys and checks."""
     o = options or {}
     if table == "songplays":
-        return star.songplay_rows(events, songs, o.get("duration_tolerance"))
+        return star.songplay_rows(events, songs, o.get("duration_tolerance"), partition_by="start_time")
     if table == "users":
         return star.user_rows(events)
     if table == "songs":
@@ -62,14 +62,13 @@ def build_table(wh: Warehouse, table: str, events: DataFrame, songs: DataFrame,
     """
     spec = SPECS[table]
     rows = star_rows(table, events, songs)
+    existed = wh.exists(table)
+    before = wh.row_count(table) if (mode == "append" and existed) else 0
     if table == "songplays":
         start = 0
-        if mode == "append":
-            wh.create(spec, layout=layout)
-            top = wh.max_value("songplays", "songplay_id")
-            start = 0 if top is None else top + 1
+        if mode == "append" and before:
+            start = wh.max_value("songplays", "songplay_id") + 1
         rows = keyed_songplays(rows, start)
-    before = wh.row_count(table) if (mode == "append" and wh.exists(table)) else 0
     if mode == "append":
         wh.append(spec, rows, layout=layout)
     elif mode == "overwrite":

@@ -40,13 +40,16 @@ def catalog_pairs(songs: DataFrame) -> DataFrame:
 
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
-                  duration_tolerance: float | None = None) -> DataFrame:
+                  duration_tolerance: float | None = None,
+                  partition_by: str | None = None) -> DataFrame:
     """Distinct fact tuples: plays matched exactly on artist name and title.
 
     Matching is case-, space- and Unicode-form-sensitive; several song ids
     with one artist and title each give a row.  With ``duration_tolerance``
     the played length must also lie within that many seconds of the
-    catalog's duration (NULLs never match).
+    catalog's duration (NULLs never match).  With ``partition_by`` the
+    matched rows are shuffled by that column before deduplication, so a
+    later step partitioned the same way needs no further exchange.
     """
     p = plays(events).select(
         epoch_ms_to_second("ts").alias("start_time"),
@@ -70,7 +73,10 @@ def songplay_rows(events: DataFrame, songs: DataFrame,
             .distinct())
         cond = ((p["artist"] == c["artist_name"]) & (p["song"] == c["title"])
                 & (F.abs(p["_length"] - c["_duration"]) <= duration_tolerance))
-    return p.join(c, cond, "inner").select(*FACT_COLUMNS).distinct()
+    matched = p.join(c, cond, "inner").select(*FACT_COLUMNS)
+    if partition_by is not None:
+        matched = matched.repartition(partition_by)
+    return matched.distinct()
 
 
 def user_rows(events: DataFrame) -> DataFrame:

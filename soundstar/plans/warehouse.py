@@ -41,6 +41,13 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder: the configured one, or a scratch one locally."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        base = spark.conf.get("spark.checkpoint.dir", None) or scratch_root(spark, "checkpoints")
+        spark.sparkContext.setCheckpointDir(base)
+
+
 class Warehouse:
     """The staging and star tables under ``root``, registered as database ``db``."""
 
