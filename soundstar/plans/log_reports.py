@@ -371,6 +371,55 @@ def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
                  F.sum("dl").cast("bigint").alias("dislikes")))
 
 
+SKIP_MS = 30_000
+
+
+def skip_rate_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Per track: plays, plays cut short by the next play within 30 seconds, and the share.
+
+    A play is skipped when the next play of the same user and session (by
+    ts, then itemInSession) starts less than 30,000 ms after it.  Repeated
+    records count once.
+    """
+    p = (_distinct_log(spark, folder).where(is_play() & has_user())
+         .select("userId", "sessionId", "ts", "itemInSession", "artist", "song")
+         .withColumn("_b", hour_bucket("ts")))
+    order = ["ts", "itemInSession", "artist", "song"]
+    prev = previous_row(p, ["userId", "sessionId"], "_b", order, ["ts", "artist", "song"], out="prev")
+    skipped = (prev.where(F.col("prev").isNotNull() & (F.col("ts") - F.col("prev.ts") < SKIP_MS))
+               .select(F.col("prev.artist").alias("artist"), F.col("prev.song").alias("song"),
+                       F.lit(0).alias("p"), F.lit(1).alias("k")))
+    played = p.select("artist", "song", F.lit(1).alias("p"), F.lit(0).alias("k"))
+    return (played.unionByName(skipped).groupBy("artist", "song")
+            .agg(F.sum("p").cast("bigint").alias("plays"), F.sum("k").cast("bigint").alias("skipped"))
+            .withColumn("skip_rate", F.col("skipped") / F.col("plays")))
+
+
+def listening_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: active days, the longest run of consecutive play days, and the current run.
+
+    Days are UTC dates with at least one play.  Runs are found on the
+    distinct (user, day) pairs, whose count per user is bounded by the days
+    in the span, not by the user's number of plays.
+    """
+    days = (_log(spark, folder).where(is_play() & has_user())
+            .select("userId", epoch_ms_to_date("ts").alias("d")).distinct())
+    w = Window.partitionBy("userId").orderBy("d")
+    runs = days.withColumn("_run", F.date_sub("d", F.row_number().over(w) - 1))
+    per_run = runs.groupBy("userId", "_run").agg(F.count(F.lit(1)).alias("n"), F.min("d").alias("start"),
+                                                 F.max("d").alias("end"))
+    return per_run.groupBy("userId").agg(
+        F.sum("n").alias("active_days"),
+        F.max(F.struct(F.col("n"), (-F.datediff("start", F.lit("1970-01-01"))).alias("_neg"),
+                       F.col("start"))).alias("_best"),
+        F.max_by("n", "end").alias("current_streak"),
+        F.max("end").alias("last_play_date")).select(
+        F.col("userId").alias("user_id"), F.col("active_days").cast("bigint"),
+        F.col("_best.n").cast("bigint").alias("longest_streak"),
+        F.col("_best.start").alias("longest_streak_start"),
+        F.col("current_streak").cast("bigint"), "last_play_date")
+
+
 # -- matching quality ---------------------------------------------------------
 
 def _play_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -816,3 +865,30 @@ SELECT make_timestamp(hr * 3600000 * 1000) AS hour_start, max(plays) AS peak_pla
        max(listeners) AS peak_listeners
 FROM cov GROUP BY hr
 """
+
+SKIP_RATE_BY_SONG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
+n AS (SELECT artist, song, ts,
+             lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts NULLS FIRST,
+                            itemInSession NULLS FIRST, artist NULLS FIRST, song NULLS FIRST) AS nx
+      FROM d)
+SELECT artist, song, count(*) AS plays, count(*) FILTER (WHERE nx - ts < 30000) AS skipped,
+       count(*) FILTER (WHERE nx - ts < 30000) / count(*) AS skip_rate
+FROM n GROUP BY 1, 2
+"""
+
+LISTENING_STREAKS_SQL = """
+WITH days AS (SELECT DISTINCT userId, CAST(make_timestamp(ts * 1000) AS DATE) AS d FROM listen_log
+              WHERE page = 'NextSong' AND userId <> ''),
+r AS (SELECT userId, d, d - CAST(row_number() OVER (PARTITION BY userId ORDER BY d) AS INTEGER) AS g
+      FROM days),
+runs AS (SELECT userId, g, count(*) AS n, min(d) AS s, max(d) AS e FROM r GROUP BY 1, 2),
+best AS (SELECT userId, n, s, row_number() OVER (PARTITION BY userId ORDER BY n DESC, s) AS k FROM runs),
+cur AS (SELECT userId, n, row_number() OVER (PARTITION BY userId ORDER BY e DESC) AS k FROM runs)
+SELECT runs.userId AS user_id, CAST(sum(runs.n) AS BIGINT) AS active_days,
+       any_value(best.n) AS longest_streak, any_value(best.s) AS longest_streak_start,
+       any_value(cur.n) AS current_streak, max(runs.e) AS last_play_date
+FROM runs JOIN best ON best.userId = runs.userId AND best.k = 1
+JOIN cur ON cur.userId = runs.userId AND cur.k = 1
+GROUP BY runs.userId
+"""
