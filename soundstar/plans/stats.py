@@ -17,10 +17,14 @@ def number_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def _sketchable(c: Column, dtype: T.DataType) -> Column:
-    """HLL sketches take integers, text or bytes; other values are hashed by their text."""
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    """A value the HLL sketch counts: integers as they are, anything else as prefixed text.
+
+    The sketch ignores empty text, so text gets a one-character prefix; that
+    keeps distinct values distinct and counts the empty string as a value.
+    """
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
         return c
-    return c.cast("string")
+    return F.concat(F.lit("v"), c.cast("string"))
 
 
 def column_statistics(df: DataFrame, table_name: str) -> DataFrame:
