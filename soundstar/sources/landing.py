@@ -119,6 +119,28 @@ def log_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...]) -> Data
                         F.col("raw").cast("string").alias("line"))
 
 
+def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Lines of the files under ``prefix`` (key and raw text) from the splittable text source.
+
+    Large files are split across tasks; invalid UTF-8 stays in the raw text,
+    so it can still be detected.  Line numbers are not known here; loads
+    that only need to accept or reject every line use this reader.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+               .text(f"{root.rstrip('/')}/{prefix}*"))
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], "path string, line_no int, line string")
+    line = F.col("value")
+    stripped = F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
+    return raw.select(relative(F.col("_metadata.file_path"), root).alias("path"),
+                      F.lit(None).cast("int").alias("line_no"), stripped.alias("line"))
+
+
 def json_key(path: str) -> str:
     """Top-level key of a JSON path such as ``$['artist']`` or ``$.artist``."""
     p = path.strip()
@@ -221,10 +243,10 @@ def load_log_files(spark: SparkSession, wh, root: str, prefix: str = "log_data/"
     """
     keys = read_json_paths(spark, f"{root.rstrip('/')}/{json_paths}")
     mapping = _log_keys(keys)
-    lines = validate_log_lines(log_lines(spark, root, (prefix,)), mapping, strict=True)
-    bad = lines.where(F.col("reason").isNotNull()).select("path", "line_no", "reason").limit(5).collect()
+    lines = validate_log_lines(split_lines(spark, root, prefix), mapping, strict=True)
+    bad = lines.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
     if bad:
-        listed = "; ".join(f"{r['path']}:{r['line_no']} {r['reason']}" for r in bad)
+        listed = "; ".join(f"{r['path']} {r['reason']}" for r in bad)
         raise ValueError(f"staging_events load failed, bad records: {listed}")
     raw = read_json_text(spark, f"{root.rstrip('/')}/{prefix}*", keys, recursive=True)
     return append_events(wh, _typed_events(raw, mapping))
