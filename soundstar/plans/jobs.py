@@ -12,9 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundstar.functions.checks import violations
+from soundstar.functions.checks import guarded, violations
 from soundstar.plans import pipeline, star
-from soundstar.plans.specs import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from soundstar.plans.specs import (ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS,
+                                   Column, TableSpec)
 from soundstar.plans.warehouse import Warehouse, scratch_root
 from soundstar.sources import tables
 
@@ -137,9 +138,6 @@ def songs_fractional_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Songs dimension keeping durations to five decimals."""
     _, songs = _inputs(spark, folder)
     rows = star.song_rows(songs, scale=5)
-    from soundstar.functions.checks import guarded
-    from soundstar.plans.specs import Column, TableSpec
-
     spec = TableSpec("songs", tuple(
         Column(c.name, "decimal(12,5)" if c.name == "duration" else c.type, c.nullable, c.max_length)
         for c in SONGS.columns))
@@ -150,9 +148,6 @@ def artists_fractional_coordinates(spark: SparkSession, folder: str) -> DataFram
     """Artists dimension keeping coordinates to five decimals before deduplication."""
     _, songs = _inputs(spark, folder)
     rows = star.artist_rows(songs, scale=5)
-    from soundstar.functions.checks import guarded
-    from soundstar.plans.specs import Column, TableSpec
-
     spec = TableSpec("artists", tuple(
         Column(c.name, "decimal(9,5)" if c.name in ("latitude", "longitude") else c.type,
                c.nullable, c.max_length)

@@ -500,11 +500,11 @@ def heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
     memory is bounded by the distinct tracks of one task and spills beyond.
     """
     pairs = _play_pairs(spark, folder)
-    total = Window.partitionBy()
-    # The total is taken over the aggregated pairs; they are one row per track.
-    with_total = pairs.withColumn("total_plays", F.sum("n").over(total).cast("bigint"))
-    return with_total.where(F.col("n") >= F.col("total_plays") * 0.005).select(
-        "artist", "song", F.col("n").alias("estimated_plays"), "total_plays")
+    # The total is one number, aggregated map-side; it is read back and used
+    # as a literal, so no task ever holds every track.
+    total = star.plays(_log(spark, folder)).count()
+    return pairs.where(F.col("n") >= F.lit(total) * 0.005).select(
+        "artist", "song", F.col("n").alias("estimated_plays"), F.lit(total).cast("bigint").alias("total_plays"))
 
 
 def sample_plays_by_level(spark: SparkSession, folder: str, fractions: dict | None = None,

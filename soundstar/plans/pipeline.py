@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from soundstar.operators.keys import dense_keys
 from soundstar.plans import star
-from soundstar.plans.specs import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, TableSpec
+from soundstar.plans.specs import STAR_TABLES, TableSpec
 from soundstar.plans.warehouse import Warehouse
 
 STAR_ORDER = ("songplays", "users", "songs", "artists", "time")
@@ -132,7 +132,3 @@ def resume_star(wh: Warehouse, events: DataFrame, songs: DataFrame, build_id: st
 
     build_star(wh, events, songs, mode="overwrite", on_done=record, skip=frozenset(done))
     return [(t, wh.row_count(t)) for t in STAR_ORDER]
-
-
-__all__ = ["ARTISTS", "SONGPLAYS", "SONGS", "TIME", "USERS", "build_star", "build_table",
-           "keyed_songplays", "resume_star", "star_rows"]
