@@ -147,3 +147,26 @@ def test_incremental_loads_each_file_once(spark, tmp_root):
         ("log_inbox/a.jsonl", 1, 1), ("log_inbox/b.jsonl", 1, 0)]
     assert wh.table(loads.INCREMENTAL_EVENTS).count() == 2
     assert wh.table("quarantine_batches").where(F.col("reason") == "not_json").count() == 1
+
+
+def test_incremental_rerun_after_stop_before_ledger(spark, tmp_root, monkeypatch):
+    root = tmp_root + "/land"
+    _path_file(root)
+    _write(root, "log_inbox/a.jsonl", GOOD + b"\n" + GOOD + b"\n")
+    wh = Warehouse(spark, tmp_root + "/wh", db="incr_stop")
+    import datetime as dt
+
+    original = Warehouse.append
+
+    def stop_at_ledger(self, spec, df, **kw):
+        if spec.name == "load_ledger":
+            raise RuntimeError("stopped before the ledger write")
+        return original(self, spec, df, **kw)
+
+    monkeypatch.setattr(Warehouse, "append", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        loads.load_new_files(spark, wh, root, dt.datetime(2100, 1, 1))
+    monkeypatch.setattr(Warehouse, "append", original)
+    ledger = loads.load_new_files(spark, wh, root, dt.datetime(2100, 1, 1))
+    assert [(r["path"], r["good_lines"]) for r in ledger.collect()] == [("log_inbox/a.jsonl", 2)]
+    assert wh.table(loads.INCREMENTAL_EVENTS).count() == 2
