@@ -38,6 +38,17 @@ def _distinct_log(spark: SparkSession, folder: str) -> DataFrame:
     return _log(spark, folder).dropDuplicates()
 
 
+def _distinct_log_by(spark: SparkSession, folder: str, keys: list[str], where: Column) -> DataFrame:
+    """Distinct log rows matching ``where``, hash-partitioned by ``keys`` and hour bucket ``_b``.
+
+    Repeats are collapsed after one shuffle on (keys, hour); the bucketed
+    windows that follow are partitioned the same way and need no second
+    shuffle of the log.
+    """
+    rows = _log(spark, folder).where(where).withColumn("_b", hour_bucket("ts"))
+    return rows.repartition(*keys, "_b").dropDuplicates()
+
+
 # -- sessions and users -----------------------------------------------------
 
 def anonymous_session_attribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +98,8 @@ def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 def sessionize_by_inactivity(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per user cut at gaps of more than thirty minutes, ignoring session numbers."""
-    d = (_distinct_log(spark, folder).where(has_user())
-         .select("userId", "ts", "page", "sessionId").withColumn("_b", hour_bucket("ts")))
+    d = (_distinct_log_by(spark, folder, ["userId"], has_user())
+         .select("userId", "ts", "page", "sessionId", "_b"))
     prev = running_max(d, ["userId"], "_b", ["ts"], "ts", "_prev_ts", inclusive=False)
     starts = prev.withColumn(
         "_start_ts", F.when(F.col("_prev_ts").isNull() | (F.col("ts") - F.col("_prev_ts") > GAP_MS),
@@ -338,9 +349,8 @@ def peak_concurrent_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How often one track directly follows another within a listening session."""
-    p = (_distinct_log(spark, folder).where(is_play() & has_user())
-         .select("userId", "sessionId", "ts", "itemInSession", "artist", "song")
-         .withColumn("_b", hour_bucket("ts")))
+    p = (_distinct_log_by(spark, folder, ["userId", "sessionId"], is_play() & has_user())
+         .select("userId", "sessionId", "ts", "itemInSession", "artist", "song", "_b"))
     order = ["ts", "itemInSession", "artist", "song"]
     prev = previous_row(p, ["userId", "sessionId"], "_b", order, ["artist", "song"], out="prev")
     return (prev.where(F.col("prev").isNotNull())
@@ -351,11 +361,10 @@ def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, likes and dislikes per track, each feedback given to the last play before it."""
-    d = (_distinct_log(spark, folder).where(has_user()
-                                              & F.col("page").isin("NextSong", "Like", "Dislike"))
-         .select("userId", "sessionId", "ts", "itemInSession", "page", "artist", "song")
-         .withColumn("_kind", F.when(is_play(), 0).otherwise(1))
-         .withColumn("_b", hour_bucket("ts")))
+    d = (_distinct_log_by(spark, folder, ["userId", "sessionId"],
+                          has_user() & F.col("page").isin("NextSong", "Like", "Dislike"))
+         .select("userId", "sessionId", "ts", "itemInSession", "page", "artist", "song", "_b")
+         .withColumn("_kind", F.when(is_play(), 0).otherwise(1)))
     # The latest play up to each row is the maximum of the plays' order keys.
     d = d.withColumn("_play", F.when(is_play(), F.struct("ts", "itemInSession", "artist", "song")))
     last = running_max(d, ["userId", "sessionId"], "_b", ["ts", "itemInSession", "_kind"],
@@ -381,9 +390,8 @@ def skip_rate_by_song(spark: SparkSession, folder: str) -> DataFrame:
     ts, then itemInSession) starts less than 30,000 ms after it.  Repeated
     records count once.
     """
-    p = (_distinct_log(spark, folder).where(is_play() & has_user())
-         .select("userId", "sessionId", "ts", "itemInSession", "artist", "song")
-         .withColumn("_b", hour_bucket("ts")))
+    p = (_distinct_log_by(spark, folder, ["userId", "sessionId"], is_play() & has_user())
+         .select("userId", "sessionId", "ts", "itemInSession", "artist", "song", "_b"))
     order = ["ts", "itemInSession", "artist", "song"]
     prev = previous_row(p, ["userId", "sessionId"], "_b", order, ["ts", "artist", "song"], out="prev")
     skipped = (prev.where(F.col("prev").isNotNull() & (F.col("ts") - F.col("prev.ts") < SKIP_MS))
