@@ -230,7 +230,7 @@ def table_column_statistics(spark: SparkSession, folder: str) -> DataFrame:
         column_statistics(songs, "staging_songs"))
     for name, df in (("staging_events", events), ("staging_songs", songs)):
         df.write.format("parquet").option("path", wh.location(name)).saveAsTable(wh.qualified(name))
-        wh.analyze(name)
+        wh.analyze(name, columns=True)
     stats.write.format("parquet").option("path", wh.location("column_statistics")).saveAsTable(
         wh.qualified("column_statistics"))
     return wh.table("column_statistics")

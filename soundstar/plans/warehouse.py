@@ -157,9 +157,15 @@ class Warehouse:
         (self._layout_frame(spec, checked, layout)
          .write.insertInto(self.qualified(spec.name), overwrite=True))
 
-    def analyze(self, name: str) -> None:
-        """Refresh table and column statistics for the optimizer."""
-        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS FOR ALL COLUMNS")
+    def analyze(self, name: str, columns: bool = False) -> None:
+        """Refresh the table's statistics (size and row count) for the optimizer.
+
+        Join planning uses the table-level figures; ``columns=True`` also
+        collects per-column statistics, for sessions with cost-based
+        optimisation on.
+        """
+        suffix = " FOR ALL COLUMNS" if columns else ""
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS{suffix}")
 
 
 def spec(name: str) -> TableSpec:

@@ -255,8 +255,9 @@ def load_log_files(spark: SparkSession, wh, root: str, prefix: str = "log_data/"
 def append_events(wh, typed: DataFrame) -> int:
     """Key typed staging rows after the table's current maximum and append them."""
     wh.create(STAGING_EVENTS)
-    top = wh.max_value("staging_events", "staging_events_id")
-    before = wh.row_count("staging_events")
+    now = wh.table("staging_events").agg(F.max("staging_events_id").alias("top"),
+                                         F.count(F.lit(1)).alias("n")).first()
+    top, before = now["top"], now["n"]
     wh.append(STAGING_EVENTS, with_row_keys(typed, "staging_events_id", 0 if top is None else top + 1))
     wh.analyze("staging_events")
     return wh.row_count("staging_events") - before
