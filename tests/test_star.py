@@ -141,3 +141,44 @@ def test_resume_skips_finished_tables(spark, tmp_root):
     again = pipeline.resume_star(wh, log, songs, "b1")
     assert out == again
     assert [n for _, n in out] == [4, 3, 4, 3, 5]
+
+
+def test_song_with_null_title_fails_the_songs_build(spark, tmp_root):
+    from tests.fixtures import SONG_SCHEMA, song_row
+
+    songs = spark.createDataFrame([song_row("AR1", "SO1", None, "Alpha", 200.0, 2000)], SONG_SCHEMA)
+    wh = Warehouse(spark, tmp_root + "/wh", db="edge_title")
+    with pytest.raises(Exception, match="songs.title"):
+        pipeline.build_table(wh, "songs", golden_log(spark), songs)
+    assert wh.row_count("songs") == 0
+
+
+def test_text_latitude_fails_the_artists_build(spark, tmp_root):
+    # Staging keeps coordinates as text; a word cannot become a number.
+    songs = spark.createDataFrame(
+        [("AR1", "Alpha", "Memphis", "north", "-90.0")],
+        "artist_id string, artist_name string, artist_location string, artist_latitude string, "
+        "artist_longitude string")
+    wh = Warehouse(spark, tmp_root + "/wh", db="edge_lat")
+    with pytest.raises(Exception):
+        wh.append(pipeline.SPECS["artists"], star.artist_rows(songs))
+    assert wh.row_count("artists") == 0
+
+
+def test_fractions_leave_identical_artist_rows(spark):
+    from tests.fixtures import SONG_SCHEMA, song_row
+
+    songs = spark.createDataFrame([
+        song_row("AR1", "SO1", "One", "Alpha", 1.0, 1, 35.1, -90.0, "Memphis"),
+        song_row("AR1", "SO2", "Two", "Alpha", 1.0, 1, 35.2, -90.0, "Memphis"),
+    ], SONG_SCHEMA)
+    got = rows(star.artist_rows(songs), "artist_id", "name", "location", "latitude", "longitude")
+    assert got == [("AR1", "Alpha", "Memphis", Decimal(35), Decimal(-90))] * 2
+
+
+def test_null_artist_never_matches(spark):
+    from tests.fixtures import LOG_SCHEMA, SONG_SCHEMA, log_row, song_row
+
+    songs = spark.createDataFrame([song_row("AR1", "SO1", "Same", None, 1.0, 1)], SONG_SCHEMA)
+    log = spark.createDataFrame([log_row(None, "Same", ts=1541106106796, userId="3")], LOG_SCHEMA)
+    assert star.songplay_rows(log, songs).count() == 0
