@@ -282,14 +282,17 @@ def upsert_users_dimension(spark: SparkSession, folder: str, batch_rows: int = 1
 PLAY_SECOND_SQL = "make_timestamp((ts - ts % 1000) * 1000)"
 USER_ID_SQL = "CAST(CAST(NULLIF(trim(CAST(userId AS VARCHAR)), '') AS INTEGER) AS VARCHAR)"
 
+FACT_ROWS_SQL = f"""
+SELECT DISTINCT {PLAY_SECOND_SQL.replace('ts', 'l.ts')} AS start_time,
+       {USER_ID_SQL.replace('userId', 'l.userId')} AS user_id,
+       l.level, s.song_id, s.artist_id, CAST(l.sessionId AS VARCHAR) AS session_id,
+       l.location, l.userAgent AS user_agent
+FROM listen_log l JOIN song_records s ON l.artist = s.artist_name AND l.song = s.title
+WHERE l.page = 'NextSong'
+"""
+
 SONGPLAYS_SQL = f"""
-WITH f AS (
-  SELECT DISTINCT {PLAY_SECOND_SQL.replace('ts', 'l.ts')} AS start_time,
-         {USER_ID_SQL.replace('userId', 'l.userId')} AS user_id,
-         l.level, s.song_id, s.artist_id, CAST(l.sessionId AS VARCHAR) AS session_id,
-         l.location, l.userAgent AS user_agent
-  FROM listen_log l JOIN song_records s ON l.artist = s.artist_name AND l.song = s.title
-  WHERE l.page = 'NextSong')
+WITH f AS ({FACT_ROWS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST,
          level NULLS FIRST, song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST,
          location NULLS FIRST, user_agent NULLS FIRST) - 1 AS INTEGER) AS songplay_id, *
@@ -400,3 +403,27 @@ UNION ALL SELECT 'songs', count(*), NULL, 'song_id' FROM ({SONGS_SQL})
 UNION ALL SELECT 'artists', count(*), NULL, 'artist_id' FROM ({ARTISTS_SQL})
 UNION ALL SELECT 'time', count(*), NULL, 'start_time' FROM ({TIME_SQL})
 """
+
+
+def _violation_sql(spec, source_sql: str) -> list[str]:
+    """One SELECT per constrained column of ``spec`` over the rows of ``source_sql``."""
+    parts = []
+    for c in spec.columns:
+        if c.name not in ("songplay_id",) and not c.nullable:
+            parts.append(f"SELECT '{spec.name}' AS table_name, '{c.name}' AS column_name, 'not_null' AS rule, "
+                         f"count(*) FILTER (WHERE \"{c.name}\" IS NULL) AS violations, "
+                         f"CAST(NULL AS VARCHAR) AS example FROM ({source_sql})")
+        if c.max_length is not None:
+            parts.append(f"SELECT '{spec.name}', '{c.name}', 'max_length', "
+                         f"count(*) FILTER (WHERE length(\"{c.name}\") > {c.max_length}), "
+                         f"min(\"{c.name}\") FILTER (WHERE length(\"{c.name}\") > {c.max_length}) "
+                         f"FROM ({source_sql})")
+    return parts
+
+
+CONSTRAINT_VIOLATION_REPORT_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join(
+    _violation_sql(SONGPLAYS, FACT_ROWS_SQL) + _violation_sql(USERS, USERS_SQL)
+    + _violation_sql(SONGS, SONGS_SQL)
+    + _violation_sql(ARTISTS, "SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location "
+                              "FROM song_records WHERE artist_id IS NOT NULL")
+) + ") WHERE violations > 0"
