@@ -271,7 +271,7 @@ def page_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy(epoch_ms_to_date("ts").alias("event_date"), "page")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.countDistinct(F.when(has_user(), F.col("userId"))).alias("users"),
-                 F.count_if(~has_user() | F.col("userId").isNull()).alias("anonymous_events"),
+                 F.count_if(~has_user()).alias("anonymous_events"),
                  F.count_if(F.col("status") == 404).alias("errors")))
 
 

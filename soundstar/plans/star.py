@@ -41,7 +41,7 @@ def catalog_pairs(songs: DataFrame) -> DataFrame:
 
 def songplay_rows(events: DataFrame, songs: DataFrame,
                   duration_tolerance: float | None = None,
-                  partition_by: str | None = None) -> DataFrame:
+                  partition_by: str | None = None, deduplicate: bool = True) -> DataFrame:
     """Distinct fact tuples: plays matched exactly on artist name and title.
 
     Matching is case-, space- and Unicode-form-sensitive; several song ids
@@ -49,7 +49,9 @@ def songplay_rows(events: DataFrame, songs: DataFrame,
     the played length must also lie within that many seconds of the
     catalog's duration (NULLs never match).  With ``partition_by`` the
     matched rows are shuffled by that column before deduplication, so a
-    later step partitioned the same way needs no further exchange.
+    later step partitioned the same way needs no further exchange.  With
+    ``deduplicate=False`` the matched tuples are returned with repeats, for
+    callers that deduplicate themselves (a stream keeps seen tuples in state).
     """
     p = plays(events).select(
         epoch_ms_to_second("ts").alias("start_time"),
@@ -74,6 +76,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame,
         cond = ((p["artist"] == c["artist_name"]) & (p["song"] == c["title"])
                 & (F.abs(p["_length"] - c["_duration"]) <= duration_tolerance))
     matched = p.join(c, cond, "inner").select(*FACT_COLUMNS)
+    if not deduplicate:
+        return matched
     if partition_by is not None:
         matched = matched.repartition(partition_by)
     return matched.distinct()
