@@ -32,6 +32,7 @@ def dense_keys(
     order: list[Column],
     start: Column | int = 0,
     key_type: str = "int",
+    group: Column | None = None,
 ) -> DataFrame:
     """Add ``key`` = ``start`` + global rank of each row by ``order``.
 
@@ -41,18 +42,16 @@ def dense_keys(
     Rows are shuffled once by ``bucket``; the rank inside the bucket and the
     bucket's row count both run on that partitioning (the planner reuses the
     one exchange for both), and only the small table of bucket offsets moves
-    again.
+    again.  ``group``, an expression of the bucket that is non-decreasing with
+    it (the day of a second), splits the offset sums in two levels; see
+    ``bucket_offsets``.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     part = df.repartition(bucket)
     ranked = part.withColumn(
         "_rank", F.row_number().over(Window.partitionBy(bucket).orderBy(*order)) - 1)
     counts = part.groupBy(bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))
-    # Running sum over one row per bucket.  The bucket table is bounded by
-    # the number of distinct bucket values, independent of row count.
-    running = Window.orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        bucket, F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_bucket_offset"))
+    offsets = bucket_offsets(counts, bucket, group)
     # A left join keeps the planner from adding a filter to the ranked side
     # only, so both sides share one exchange; every bucket has an offset.
     keyed = ranked.join(offsets, bucket, "left")
@@ -64,3 +63,27 @@ def dense_keys(
     else:
         value = value.cast(key_type)
     return keyed.withColumn(key, value).drop("_bucket_offset", "_rank")
+
+
+def bucket_offsets(counts: DataFrame, bucket: str, group: Column | None = None) -> DataFrame:
+    """Rows before each bucket: a running sum over the per-bucket counts.
+
+    Without ``group`` the sum runs over all buckets in one task; that table has
+    one row per bucket.  With ``group`` the buckets are summed per group first,
+    the groups get their offsets from a running sum over one row per group,
+    and each group's buckets are summed in their own partition, so no task
+    holds more than one group's buckets.
+    """
+    if group is None:
+        running = Window.orderBy(F.col(bucket)).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.select(
+            bucket, F.coalesce(F.sum("_bucket_rows").over(running), F.lit(0)).alias("_bucket_offset"))
+    with_group = counts.withColumn("_group", group)
+    totals = with_group.groupBy("_group").agg(F.sum("_bucket_rows").alias("_group_rows"))
+    before_group = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = totals.select(
+        "_group", F.coalesce(F.sum("_group_rows").over(before_group), F.lit(0)).alias("_group_offset"))
+    within = Window.partitionBy("_group").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return (with_group.join(F.broadcast(group_offsets), "_group")
+            .select(bucket, (F.col("_group_offset")
+                             + F.coalesce(F.sum("_bucket_rows").over(within), F.lit(0))).alias("_bucket_offset")))

@@ -29,8 +29,9 @@ def fact_order() -> list:
 
 def keyed_songplays(rows: DataFrame, start: int = 0) -> DataFrame:
     """Give distinct fact tuples dense keys from ``start`` in fact order."""
-    return dense_keys(rows, "songplay_id", "start_time", fact_order(), start=start).select(
-        "songplay_id", *star.FACT_COLUMNS)
+    # Offsets are summed per day, then per second within each day.
+    return dense_keys(rows, "songplay_id", "start_time", fact_order(), start=start,
+                      group=F.to_date("start_time")).select("songplay_id", *star.FACT_COLUMNS)
 
 
 def star_rows(table: str, events: DataFrame, songs: DataFrame, options: dict | None = None
