@@ -87,3 +87,42 @@ def bucket_offsets(counts: DataFrame, bucket: str, group: Column | None = None)
     return (with_group.join(F.broadcast(group_offsets), "_group")
             .select(bucket, (F.col("_group_offset")
                              + F.coalesce(F.sum("_bucket_rows").over(within), F.lit(0))).alias("_bucket_offset")))
+
+
+def ranged_keys(df: DataFrame, key: str, order: list[Column], start: Column | int = 0,
+                key_type: str = "int", partitions: int | None = None) -> DataFrame:
+    """Add ``key`` = ``start`` + global rank by ``order``, with no task owning a hot value.
+
+    Rows are range-partitioned on the whole sort order (boundaries sampled
+    by Spark), sorted within each partition and checkpointed reliably in the
+    session's checkpoint folder, which fixes every partition's rows and
+    their order.  A row's rank is its partition's offset, from a running sum
+    over one count per partition, plus its position in the partition.  Even
+    a value shared by a large share of rows is spread over several
+    partitions, because ``order`` is total.  The checkpoint runs when this
+    function is called.
+    """
+    from soundstar.plans.warehouse import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    fixed = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
+    # monotonically_increasing_id puts the partition index in the upper 31 bits
+    # and the position within the partition in the lower 33.
+    placed = (fixed.withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: a proven small side.
+    keyed = placed.join(F.broadcast(offsets), "_part")
+    value = start_col.cast("bigint") + F.col("_offset") + F.col("_pos")
+    if key_type == "int":
+        value = F.when(value > INT_MAX,
+                       F.raise_error(F.lit(f"{key}: surrogate key exceeds the 32-bit range"))
+                       ).otherwise(value).cast("int")
+    else:
+        value = value.cast(key_type)
+    return keyed.withColumn(key, value).drop("_part", "_pos", "_offset")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from soundstar.operators.keys import dense_keys
+from soundstar.operators.keys import ranged_keys
 from soundstar.plans import star
 from soundstar.plans.specs import STAR_TABLES, TableSpec
 from soundstar.plans.warehouse import Warehouse
@@ -29,9 +29,8 @@ def fact_order() -> list:
 
 def keyed_songplays(rows: DataFrame, start: int = 0) -> DataFrame:
     """Give distinct fact tuples dense keys from ``start`` in fact order."""
-    # Offsets are summed per day, then per second within each day.
-    return dense_keys(rows, "songplay_id", "start_time", fact_order(), start=start,
-                      group=F.to_date("start_time")).select("songplay_id", *star.FACT_COLUMNS)
+    return ranged_keys(rows, "songplay_id", fact_order(), start=start).select(
+        "songplay_id", *star.FACT_COLUMNS)
 
 
 def star_rows(table: str, events: DataFrame, songs: DataFrame, options: dict | None = None
@@ -39,7 +38,7 @@ def star_rows(table: str, events: DataFrame, songs: DataFrame, options: dict | N
     """Rows of one star table, before keys and checks."""
     o = options or {}
     if table == "songplays":
-        return star.songplay_rows(events, songs, o.get("duration_tolerance"), partition_by="start_time")
+        return star.songplay_rows(events, songs, o.get("duration_tolerance"))
     if table == "users":
         return star.user_rows(events)
     if table == "songs":
