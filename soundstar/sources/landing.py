@@ -103,17 +103,25 @@ def _split_lines(batches):
         yield pd.DataFrame({"path": paths, "line_no": nos, "raw": raws})
 
 
-def log_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...]) -> DataFrame:
+def log_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...],
+              keys: list[str] | None = None) -> DataFrame:
     """Every line of the files under ``prefixes``: key, 1-based line number, raw bytes.
 
     Files are split at LF with one trailing CR dropped.  Each file is split
     inside the task that read it, so lines never pass through the driver.
+    With ``keys`` only those objects are read (a list of new files, say).
     """
     ship_by_value(sys.modules[__name__])
-    frames = [_files(spark, root, p).select("path", "content") for p in prefixes]
-    files = frames[0]
-    for f in frames[1:]:
-        files = files.unionByName(f)
+    if keys is not None:
+        if not keys:
+            return spark.createDataFrame([], "path string, line_no int, line string")
+        files = (spark.read.format("binaryFile")
+                 .load([f"{root.rstrip('/')}/{k}" for k in keys]).select("path", "content"))
+    else:
+        frames = [_files(spark, root, p).select("path", "content") for p in prefixes]
+        files = frames[0]
+        for f in frames[1:]:
+            files = files.unionByName(f)
     lines = files.mapInPandas(_split_lines, LINE_SCHEMA)
     return lines.select(relative(F.col("path"), root).alias("path"), "line_no",
                         F.col("raw").cast("string").alias("line"))
