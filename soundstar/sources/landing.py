@@ -27,7 +27,7 @@ import sys
 import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,6 +149,55 @@ def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
                       F.lit(None).cast("int").alias("line_no"), stripped.alias("line"))
 
 
+def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (),
+                   keys: list[str] | None = None) -> DataFrame:
+    """Lines of files with their 1-based line numbers, read by the splittable text source.
+
+    A large file is split across tasks.  Each row knows its split (the
+    split's start offset) and its position inside the split (the row's
+    monotonically increasing id minus the split's first id, as rows of a
+    split are read in order within one task).  A running count over the
+    splits of each file, one row per split, turns that into a line number.
+    Invalid UTF-8 stays in the raw text.  With ``keys`` only those objects
+    are read.
+    """
+    from pyspark.errors import AnalysisException
+
+    base = root.rstrip("/")
+    paths = [f"{base}/{k}" for k in keys] if keys is not None else [f"{base}/{p}*" for p in prefixes]
+    if not paths:
+        return spark.createDataFrame([], "path string, line_no int, line string")
+    frames = []
+    for p in paths:
+        try:
+            text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(p)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            continue
+        frames.append(text.select(F.col("_metadata.file_path").alias("_file"),
+                                  F.col("_metadata.file_block_start").alias("_split"), "value"))
+    if not frames:
+        return spark.createDataFrame([], "path string, line_no int, line string")
+    raw = frames[0]
+    for f in frames[1:]:
+        raw = raw.unionByName(f)
+    rows = raw.withColumn("_id", F.monotonically_increasing_id())
+    splits = rows.groupBy("_file", "_split").agg(F.min("_id").alias("_first"),
+                                                 F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_split", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    from soundstar.operators.joins import sized_broadcast
+
+    numbered = rows.join(sized_broadcast(splits), ["_file", "_split"])
+    line = F.col("value")
+    stripped = F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
+    return numbered.select(relative(F.col("_file"), root).alias("path"),
+                           (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+                           stripped.alias("line"))
+
+
 def json_key(path: str) -> str:
     """Top-level key of a JSON path such as ``$['artist']`` or ``$.artist``."""
     p = path.strip()

@@ -170,3 +170,22 @@ def test_incremental_rerun_after_stop_before_ledger(spark, tmp_root, monkeypatch
     ledger = loads.load_new_files(spark, wh, root, dt.datetime(2100, 1, 1))
     assert [(r["path"], r["good_lines"]) for r in ledger.collect()] == [("log_inbox/a.jsonl", 2)]
     assert wh.table(loads.INCREMENTAL_EVENTS).count() == 2
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_root):
+    # Made-up lines, some with invalid bytes, blank lines and CRLF endings.
+    lines = [(b"line %d " % i) + (b"\xff" if i % 7 == 0 else b"") + b"x" * (i % 13) for i in range(1, 400)]
+    lines[10] = b""
+    body = b"\n".join(line + (b"\r" if i % 5 == 0 else b"") for i, line in enumerate(lines)) + b"\n"
+    root = tmp_root + "/land"
+    _write(root, "log_inbox/big.jsonl", body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = {r["line_no"]: r["line"] for r in landing.numbered_lines(spark, root, ("log_inbox/",)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == list(range(1, len(lines) + 1))
+    for i, line in enumerate(lines, start=1):
+        assert got[i] == line.decode("utf-8", errors="replace")
