@@ -182,6 +182,16 @@ def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (
     raw = frames[0]
     for f in frames[1:]:
         raw = raw.unionByName(f)
+    return number_lines(raw, root)
+
+
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Number text rows (``_file``, ``_split``, ``value``) within their files.
+
+    ``_split`` is the start offset of the split each row was read from;
+    rows of one split must come from one task in file order, as the text
+    source reads them.
+    """
     rows = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = rows.groupBy("_file", "_split").agg(F.min("_id").alias("_first"),
                                                  F.count(F.lit(1)).alias("_n"))
