@@ -6,8 +6,9 @@ object key, e.g. ``log_data/2018/11/2018-11-05-events-003.json`` or
 
 * ``list_files``: the objects under a key prefix with size and modification
   time, read from file metadata only;
-* ``log_lines``: every line of the log files with its file and line number
-  and its raw bytes, so invalid UTF-8 can be detected per line;
+* ``split_lines`` and ``numbered_lines``: the lines of log files from the
+  splittable text source, raw bytes kept so invalid UTF-8 is detected per
+  line, with 1-based line numbers where a job reports them;
 * ``validate_log_lines``: the first rule each bad line breaks;
 * ``load_log_files``: the log files under a prefix mapped to the staging
   columns by the JSON path file, typed, keyed and appended, failing the whole
@@ -83,50 +84,6 @@ def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> D
 
 # -- lines ------------------------------------------------------------------
 
-LINE_SCHEMA = "path string, line_no int, raw binary"
-
-
-def _split_lines(batches):
-    for pdf in batches:
-        paths, nos, raws = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            data = bytes(content)
-            parts = data.split(b"\n")
-            if parts and parts[-1] == b"":
-                parts.pop()
-            for i, line in enumerate(parts, start=1):
-                if line.endswith(b"\r"):
-                    line = line[:-1]
-                paths.append(path)
-                nos.append(i)
-                raws.append(line)
-        yield pd.DataFrame({"path": paths, "line_no": nos, "raw": raws})
-
-
-def log_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...],
-              keys: list[str] | None = None) -> DataFrame:
-    """Every line of the files under ``prefixes``: key, 1-based line number, raw bytes.
-
-    Files are split at LF with one trailing CR dropped.  Each file is split
-    inside the task that read it, so lines never pass through the driver.
-    With ``keys`` only those objects are read (a list of new files, say).
-    """
-    ship_by_value(sys.modules[__name__])
-    if keys is not None:
-        if not keys:
-            return spark.createDataFrame([], "path string, line_no int, line string")
-        files = (spark.read.format("binaryFile")
-                 .load([f"{root.rstrip('/')}/{k}" for k in keys]).select("path", "content"))
-    else:
-        frames = [_files(spark, root, p).select("path", "content") for p in prefixes]
-        files = frames[0]
-        for f in frames[1:]:
-            files = files.unionByName(f)
-    lines = files.mapInPandas(_split_lines, LINE_SCHEMA)
-    return lines.select(relative(F.col("path"), root).alias("path"), "line_no",
-                        F.col("raw").cast("string").alias("line"))
-
-
 def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Lines of the files under ``prefix`` (key and raw text) from the splittable text source.
 
