@@ -182,3 +182,24 @@ def test_null_artist_never_matches(spark):
     songs = spark.createDataFrame([song_row("AR1", "SO1", "Same", None, 1.0, 1)], SONG_SCHEMA)
     log = spark.createDataFrame([log_row(None, "Same", ts=1541106106796, userId="3")], LOG_SCHEMA)
     assert star.songplay_rows(log, songs).count() == 0
+
+
+def test_resume_after_stop_inside_a_table(spark, tmp_root, monkeypatch):
+    wh = Warehouse(spark, tmp_root + "/wh", db="golden_resume_mid")
+    log, songs = golden_log(spark), golden_songs(spark)
+    original = pipeline.build_table
+
+    def stop_after_users_write(wh_, table, *args, **kwargs):
+        n = original(wh_, table, *args, **kwargs)
+        if table == "users":
+            raise RuntimeError("stopped after the users rows were written")
+        return n
+
+    monkeypatch.setattr(pipeline, "build_table", stop_after_users_write)
+    with pytest.raises(RuntimeError):
+        pipeline.resume_star(wh, log, songs, "b2")
+    monkeypatch.setattr(pipeline, "build_table", original)
+    out = pipeline.resume_star(wh, log, songs, "b2")
+    assert [n for _, n in out] == [4, 3, 4, 3, 5]
+    ids = [r[0] for r in wh.table("songplays").select("songplay_id").collect()]
+    assert sorted(ids) == [0, 1, 2, 3]
