@@ -203,3 +203,27 @@ def test_resume_after_stop_inside_a_table(spark, tmp_root, monkeypatch):
     assert [n for _, n in out] == [4, 3, 4, 3, 5]
     ids = [r[0] for r in wh.table("songplays").select("songplay_id").collect()]
     assert sorted(ids) == [0, 1, 2, 3]
+
+
+def test_reset_leaves_seven_empty_typed_tables(spark, tmp_root):
+    from soundstar.plans.specs import ALL_TABLES
+
+    wh = Warehouse(spark, tmp_root + "/wh", db="golden_reset")
+    pipeline.build_star(wh, golden_log(spark), golden_songs(spark))
+    wh.reset()
+    for spec in ALL_TABLES:
+        assert wh.row_count(spec.name) == 0
+        assert wh.table(spec.name).columns == spec.names
+
+
+def test_star_only_rerun_keeps_staging(spark, tmp_root):
+    from soundstar.plans import jobs, loads
+    from soundstar.plans.specs import STAGING_EVENTS, STAGING_SONGS
+
+    wh = Warehouse(spark, tmp_root + "/wh", db="golden_reload")
+    ev, so = jobs.staging_from_tables(golden_log(spark), golden_songs(spark))
+    wh.append(STAGING_EVENTS, ev)
+    wh.append(STAGING_SONGS, so)
+    counts = dict(loads.run_etl(spark, wh, tmp_root + "/no-landing", load=False))
+    assert counts["staging_events"] == 7 and counts["staging_songs"] == 5
+    assert [counts[t] for t in pipeline.STAR_ORDER] == [4, 3, 4, 3, 5]
