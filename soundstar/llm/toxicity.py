@@ -180,12 +180,13 @@ def fit_scale(margin: np.ndarray, y: np.ndarray, rounds: int = 100) -> tuple[flo
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", landmarks: int = 16,
-          max_texts: int = 20_000) -> ToxicityModel:
+          max_texts: int = 20_000, min_texts: int = 5) -> ToxicityModel:
     """Train on at most ``max_texts`` labelled texts (1 toxic, 0 not), chosen by a hash of the text.
 
     Landmarks are words that many toxic and hardly any other texts have, each
-    at least a quarter as telling as the best one.  Rows with a null label are left out.  With labels of one class
-    only, every text gets that class's share as its score.
+    in ``min_texts`` toxic texts or more and at least a quarter as telling as
+    the best one.  Rows with a null label are left out.  With labels of one class
+    only, or no such words, every text gets the toxic share as its score.
     """
     @pandas_udf("array<binary>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -199,9 +200,13 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / max(1, n))
     share = F.sum("toxic") / n_toxic - 4 * F.sum(1 - F.col("toxic")) / (n - n_toxic)
     best = (sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
-            .agg(share.alias("share")).orderBy(F.desc("share"), "word").limit(landmarks).collect())
+            .agg(share.alias("share"), F.sum("toxic").alias("toxic"))
+            .where((F.col("toxic") >= min_texts) & (F.col("share") > 0)).orderBy(F.desc("share"), "word").limit(landmarks).collect())
     chosen = [bytes(row["word"]) for row in best if row["share"] >= best[0]["share"] / 4]
 
+    if not chosen:
+        return ToxicityModel([], np.zeros(0), 0.0, n_toxic / n)
+
     @pandas_udf("array<float>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series(list(WordTable.of(chosen).features(texts)), dtype=object)
