@@ -15,6 +15,7 @@ More groups mean more grids with smaller cells, and the result is the same.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -108,7 +109,9 @@ def fingerprint_components(prints: DataFrame, distance: int, groups: int) -> Dat
     cells = prints.select("fp", F.explode(grid_cells(F.col("fp"), distance, groups)).alias("cell"))
     hubs = (cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high"))
             .where("low != high"))
-    spokes = (cells.join(hubs, "cell")
+    # The test stands in the join, which then emits linked rows only.
+    linked = reduce(Column.__or__, ((F.col("fp") != F.col(hub)) & near("fp", hub, distance) for hub in ("low", "high")))
+    spokes = (cells.withColumnRenamed("cell", "own").join(hubs, (F.col("own") == F.col("cell")) & linked)
               .select("fp", F.explode(F.array("low", "high")).alias("hub"))
               .where((F.col("fp") != F.col("hub")) & near("fp", "hub", distance))
               .select(F.col("fp").alias("a"), F.col("hub").alias("b")))
