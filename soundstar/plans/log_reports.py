@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from soundstar.functions.timeparts import epoch_ms_to_date, epoch_ms_to_instant, week_start
-from soundstar.operators.joins import sized_broadcast
 from soundstar.operators.ordered import hour_bucket, previous_row, running_max, running_sum
 from soundstar.plans import star
 from soundstar.sources import tables
@@ -240,7 +239,7 @@ def churned_users(spark: SparkSession, folder: str) -> DataFrame:
           .drop(first["userId"])
           .groupBy("userId", "_cts").agg(F.max(F.struct("level", "registration")).alias("m")))
     plays = log.where(is_play() & has_user()).dropDuplicates()
-    small = sized_broadcast(at.select("userId", "_cts"))
+    small = at.select("userId", "_cts")
     before = (plays.join(small, "userId").where(F.col("ts") < F.col("_cts"))
               .groupBy("userId").agg(F.count(F.lit(1)).alias("plays_before")))
     return at.join(before, "userId", "left").select(
@@ -439,8 +438,8 @@ def _play_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Artist and title pairs of plays matching no catalog record, with counts."""
     plays = star.plays(_log(spark, folder))
-    cat = sized_broadcast(star.catalog_pairs(tables.song_records(spark, folder))
-                          .select("artist_name", "title").distinct())
+    cat = (star.catalog_pairs(tables.song_records(spark, folder))
+           .select("artist_name", "title").distinct())
     un = plays.join(cat, (plays["artist"] == cat["artist_name"]) & (plays["song"] == cat["title"]),
                     "left_anti")
     return un.groupBy("artist", "song").agg(

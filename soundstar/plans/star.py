@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundstar.functions.timeparts import calendar_parts, epoch_ms_to_second
-from soundstar.operators.joins import sized_broadcast
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id",
                 "session_id", "location", "user_agent"]
@@ -64,15 +63,14 @@ def songplay_rows(events: DataFrame, songs: DataFrame,
         F.col("length").cast("double").alias("_length"),
     )
     if duration_tolerance is None:
-        c = sized_broadcast(catalog_pairs(songs))
+        c = catalog_pairs(songs)
         cond = (p["artist"] == c["artist_name"]) & (p["song"] == c["title"])
     else:
-        c = sized_broadcast(
-            songs.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()
-                        & F.col("duration").isNotNull())
-            .select("artist_name", "title", "song_id", "artist_id",
-                    F.col("duration").cast("double").alias("_duration"))
-            .distinct())
+        c = (songs.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()
+                         & F.col("duration").isNotNull())
+             .select("artist_name", "title", "song_id", "artist_id",
+                     F.col("duration").cast("double").alias("_duration"))
+             .distinct())
         cond = ((p["artist"] == c["artist_name"]) & (p["song"] == c["title"])
                 & (F.abs(p["_length"] - c["_duration"]) <= duration_tolerance))
     matched = p.join(c, cond, "inner").select(*FACT_COLUMNS)

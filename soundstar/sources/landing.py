@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import sys
 import uuid
 
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from soundstar.functions.checks import guarded
 from soundstar.functions.text import ship_by_value
 from soundstar.plans.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
@@ -62,8 +64,19 @@ def _files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 def relative(path: Column, root: str) -> Column:
     """Object key of a file: its path below ``root``."""
-    # binaryFile reports fully qualified URIs (file:/...); keep what follows the root.
-    return F.substring_index(path, root.rstrip("/") + "/", -1)
+    # Readers report fully qualified URIs (file:/...); keep what follows the root.
+    start = F.instr(path, root.rstrip("/") + "/")
+    return F.when(start > 0, F.substr(path, start + len(root.rstrip("/")) + 1)).otherwise(path)
+
+
+def source_file() -> Column:
+    """Path of a text row's file, without the percent-encoding of the reader's metadata."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def literal_path(path: str) -> str:
+    """A path in which no character acts as a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> DataFrame:
@@ -102,7 +115,7 @@ def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         return spark.createDataFrame([], "path string, line_no int, line string")
     line = F.col("value")
     stripped = F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
-    return raw.select(relative(F.col("_metadata.file_path"), root).alias("path"),
+    return raw.select(relative(source_file(), root).alias("path"),
                       F.lit(None).cast("int").alias("line_no"), stripped.alias("line"))
 
 
@@ -121,8 +134,9 @@ def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (
     from pyspark.errors import AnalysisException
 
     base = root.rstrip("/")
-    paths = [f"{base}/{k}" for k in keys] if keys is not None else [f"{base}/{p}*" for p in prefixes]
-    if not paths:
+    # Given keys are read by one reader, whatever their number.
+    paths = [[literal_path(f"{base}/{k}") for k in keys]] if keys else [f"{base}/{p}*" for p in prefixes]
+    if keys == [] or not paths:
         return spark.createDataFrame([], "path string, line_no int, line string")
     frames = []
     for p in paths:
@@ -132,7 +146,7 @@ def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (
             if "PATH_NOT_FOUND" not in str(e):
                 raise
             continue
-        frames.append(text.select(F.col("_metadata.file_path").alias("_file"),
+        frames.append(text.select(source_file().alias("_file"),
                                   F.col("_metadata.file_block_start").alias("_split"), "value"))
     if not frames:
         return spark.createDataFrame([], "path string, line_no int, line string")
@@ -155,9 +169,7 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("_file", "_split", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    from soundstar.operators.joins import sized_broadcast
-
-    numbered = rows.join(sized_broadcast(splits), ["_file", "_split"])
+    numbered = rows.join(splits, ["_file", "_split"])
     line = F.col("value")
     stripped = F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
     return numbered.select(relative(F.col("_file"), root).alias("path"),
@@ -230,15 +242,20 @@ def _log_keys(json_keys: list[str], spec: TableSpec = STAGING_EVENTS) -> dict[st
     return dict(zip(cols, json_keys))
 
 
-def _typed_events(raw: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Staging columns from JSON fields read as text: integers cast, empty text NULL."""
+def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True) -> DataFrame:
+    """Staging columns from JSON fields read as text: integers cast, empty text NULL.
+
+    A value that doesn't fit its column stops a ``strict`` load and becomes
+    NULL otherwise, so one bad value cannot stop a load that quarantines.
+    """
     out = []
     for c in STAGING_EVENTS.columns:
         if c.name == STAGING_EVENTS.generated_key:
             continue
         v = F.col(f"`{mapping[c.name]}`")
         if c.type != "string":
-            v = F.nullif(F.trim(v), F.lit("")).cast(c.type)
+            v = F.nullif(F.trim(v), F.lit(""))
+            v = v.cast(c.type) if strict else v.try_cast(c.type)
         out.append(v.alias(c.name))
     return raw.select(*out)
 
@@ -247,7 +264,7 @@ def read_json_text(spark: SparkSession, paths: list[str] | str, keys: list[str],
                    recursive: bool = False) -> DataFrame:
     """Spark's JSON reader with every field as text, failing on any malformed record."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
-    return (spark.read.schema(schema).option("mode", "FAILFAST")
+    return (spark.read.schema(schema).option("mode", "FAILFAST").option("lineSep", "\n")
             .option("recursiveFileLookup", str(recursive).lower()).json(paths))
 
 
@@ -256,6 +273,23 @@ def with_row_keys(df: DataFrame, key: str, start: int) -> DataFrame:
     return df.withColumn(key, F.monotonically_increasing_id() + F.lit(start))
 
 
+def stage_batch(wh, typed: DataFrame, batch_id: str) -> None:
+    """Replace one batch's rows in staging_events, which is then partitioned by batch.
+
+    A batch that is loaded again takes the place of its earlier rows.
+    """
+    wh.create(STAGING_EVENTS, partition_by="batch_id", extra=", batch_id STRING")
+    staged = wh.table("staging_events")
+    if "batch_id" not in staged.columns:
+        raise ValueError("staging_events holds a whole load; incremental loads need a warehouse of their own")
+    top = staged.where(F.col("batch_id") != batch_id).agg(F.max("staging_events_id")).first()[0]
+    rows = guarded(with_row_keys(typed, "staging_events_id", 0 if top is None else top + 1), STAGING_EVENTS)
+    rows.createOrReplaceTempView("_staged_batch")
+    names = ", ".join(f"`{c}`" for c in rows.columns)
+    typed.sparkSession.sql(f"INSERT OVERWRITE {wh.qualified('staging_events')} PARTITION (batch_id = '{batch_id}') "
+                           f"SELECT {names} FROM _staged_batch")
+
+
 def load_log_files(spark: SparkSession, wh, root: str, prefix: str = "log_data/",
                    json_paths: str = "log_json_path.json") -> int:
     """Load the log files under ``prefix`` into staging_events; return rows appended.

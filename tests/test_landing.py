@@ -145,7 +145,7 @@ def test_incremental_loads_each_file_once(spark, tmp_root):
     loads.load_new_files(spark, wh, root, dt.datetime(2100, 1, 1))
     assert sorted((r["path"], r["good_lines"], r["bad_lines"]) for r in ledger.collect()) == [
         ("log_inbox/a.jsonl", 1, 1), ("log_inbox/b.jsonl", 1, 0)]
-    assert wh.table(loads.INCREMENTAL_EVENTS).count() == 2
+    assert wh.table("staging_events").count() == 2
     assert wh.table("quarantine_batches").where(F.col("reason") == "not_json").count() == 1
 
 
@@ -169,7 +169,42 @@ def test_incremental_rerun_after_stop_before_ledger(spark, tmp_root, monkeypatch
     monkeypatch.setattr(Warehouse, "append", original)
     ledger = loads.load_new_files(spark, wh, root, dt.datetime(2100, 1, 1))
     assert [(r["path"], r["good_lines"]) for r in ledger.collect()] == [("log_inbox/a.jsonl", 2)]
-    assert wh.table(loads.INCREMENTAL_EVENTS).count() == 2
+    assert wh.table("staging_events").count() == 2
+
+
+def test_incremental_loads_with_one_cut_off_and_odd_names(spark, tmp_root, monkeypatch):
+    import datetime as dt
+
+    root, late = tmp_root + "/land", dt.datetime(2100, 1, 1)
+    _path_file(root)
+    wh = Warehouse(spark, tmp_root + "/wh", db="incr_same")
+    _write(root, "log_inbox/a b+[1].jsonl", GOOD + b"\n")
+    loads.load_new_files(spark, wh, root, late)
+    _write(root, "log_inbox/b.jsonl", GOOD + b"\n" + GOOD + b"\n")
+    with monkeypatch.context() as patch:  # stop after the rows are staged, before the ledger
+        patch.setattr(loads, "_overwrite_batch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.load_new_files(spark, wh, root, late)
+    _write(root, "log_inbox/c.jsonl", GOOD + b"\n")
+    ledger = loads.load_new_files(spark, wh, root, late + dt.timedelta(days=1))
+    assert sorted((r["path"], r["good_lines"]) for r in ledger.collect()) == [
+        ("log_inbox/a b+[1].jsonl", 1), ("log_inbox/b.jsonl", 2), ("log_inbox/c.jsonl", 1)]
+    staged = wh.table("staging_events")
+    assert staged.count() == staged.select("staging_events_id").distinct().count() == 4
+
+
+def test_untypable_values_do_not_stop_a_quarantining_load(spark, tmp_root):
+    root = tmp_root + "/land"
+    _path_file(root)
+    # Made-up lines: a status that is no number, a user id beyond the column's range, a CR between tokens.
+    _write(root, "log_inbox/a.jsonl", b"\n".join([
+        b'{"sessionId": 1, "ts": 1541106106796, "userId": "7", "status": "abc"}',
+        b'{"sessionId": 1, "ts": 1541106106796, "userId": "99999999999"}',
+        b'{"sessionId": 1,\r "ts": 1541106106796, "userId": "8"}']))
+    wh = Warehouse(spark, tmp_root + "/wh", db="untypable")
+    assert loads.quarantine_log(spark, wh, root).count() == 0
+    rows = wh.table("staging_events").collect()
+    assert sorted((r["userId"] or 0, r["status"]) for r in rows) == [(0, None), (7, None), (8, None)]
 
 
 def test_line_numbers_survive_file_splits(spark, tmp_root):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from soundstar.operators.joins import sized_broadcast
 from soundstar.plans import jobs, log_reports, star
 from soundstar.sources import tables
 
@@ -22,15 +21,6 @@ def test_fact_scan_pushes_page_filter_and_prunes_columns(spark, data_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_broadcast_only_below_the_limit(spark):
-    small = spark.range(10)
-    assert "ResolvedHint" in small.hint("broadcast")._jdf.queryExecution().analyzed().toString()
-    kept = sized_broadcast(spark.range(10), max_rows=5)
-    assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString().lower()
-    hinted = sized_broadcast(spark.range(10), max_rows=50)
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_per_user_windows_are_bucketed(spark, data_dir):
     plan = _plan(log_reports.sessionize_by_inactivity(spark, os.path.join(data_dir, "sf0.001")))
     windows = [line for line in plan.splitlines() if "Window [" in line]
