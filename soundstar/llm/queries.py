@@ -86,10 +86,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents, but for the third whose ids are held out."""
-    labelled = (read_table(spark, folder, "documents").select("doc_id", "text")
-                .join(read_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-                .where(~held_out(3, 1)))
-    return toxicity.train(labelled, label_col="toxic")
+    return toxicity.train(read_table(spark, folder, "documents"),
+                          read_table(spark, folder, "labels").where(~held_out(3, 1)))
 
 
 def held_out(parts: int, part: int) -> Column:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from soundstar.llm.storage import materialized
+
 REJECT = 0.7
 #: Weight of each letter that a subsequence spans, gaps included, and the most letters it may span.
 DECAY, SPAN = 0.9, 7
@@ -179,22 +181,26 @@ def fit_scale(margin: np.ndarray, y: np.ndarray, rounds: int = 100) -> tuple[flo
     return theta[0], theta[1]
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", landmarks: int = 16,
-          max_texts: int = 20_000, min_texts: int = 5) -> ToxicityModel:
-    """Train on at most ``max_texts`` labelled texts (1 toxic, 0 not), chosen by a hash of the text.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", landmarks: int = 16, max_texts: int = 20_000, min_texts: int = 5) -> ToxicityModel:
+    """Train on the texts of at most ``max_texts`` labels (1 toxic, 0 not), chosen by a hash of the id.
 
     Landmarks are words that many toxic and hardly any other texts have, each
     in ``min_texts`` toxic texts or more and at least a quarter as telling as
-    the best one.  Rows with a null label are left out.  With labels of one class
-    only, or no such words, every text gets the toxic share as its score.
+    the best one.  Rows with a null id or label are left out.  With labels of
+    one class only, or no such words, every text gets the toxic share as its score.
     """
     @pandas_udf("array<binary>")
     def distinct_words(texts: pd.Series) -> pd.Series:
         return pd.Series([[w for w in words_of(t) if len(w) > 2] for t in texts], dtype=object)
 
-    text = F.col(text_col).cast("binary")
-    sample = (labelled.where(F.col(label_col).isin(0, 1)).select(text.alias("text"), F.col(label_col).alias("toxic"))
-              .orderBy(F.xxhash64("text")).limit(max_texts))
+    chosen_ids = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+                  .select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
+                  .orderBy(F.xxhash64("id"), "id", "toxic").limit(max_texts))
+    # At most max_texts ids: the texts stay where they are.
+    sample = materialized(
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+        .join(F.broadcast(chosen_ids), "id").select("text", "toxic"), "labelled-texts")
     n_toxic, n = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if n_toxic in (0, n):
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / max(1, n))

@@ -130,12 +130,14 @@ def test_toxicity_on_held_out_texts(spark):
     plain = ["the green boat sails home", "we read long books", "rain falls on the roof", "my garden needs water"]
     rows = [(f"{plain[k % 4]} number {k} {insults[k % 2] if k % 3 == 0 else 'for you'}", int(k % 3 == 0)) for k in range(180)]
     rows += [("you grumblewit snorkelhead", 1)] * 5
-    model = toxicity.train(spark.createDataFrame(rows + [(None, 0), ("x", None)], "text string, toxic int"))
+    rows = [(k, *row) for k, row in enumerate([*rows, (None, 0), ("x", None)])]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
     tests = ["a grumblewit here", "a grumble-wit here", "a grumxblewit here", "books about boats", "", None, "g " * 9000]
     scores = dict(enumerate(r[0] for r in spark.createDataFrame([(t,) for t in tests], "text string").select(
         model.score(F.col("text"))).collect()))
     assert min(scores[k] for k in (0, 1, 2)) >= 0.7 > 0.3 > max(scores[k] for k in (3, 4, 5, 6))
-    one_class = toxicity.train(spark.createDataFrame([("a", 0)], "text string, toxic int"))
+    one_class = toxicity.train(labelled.drop("toxic"), labelled.drop("text").where("toxic = 0"))
     assert spark.range(1).select(one_class.score(F.lit("a"))).first()[0] == 0.0
 
 
