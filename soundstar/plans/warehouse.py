@@ -3,22 +3,26 @@
 A ``Warehouse`` is a catalog database whose tables live under one storage
 root (any Hadoop URI).  Tables are Parquet; every write goes through the
 column checks of ``soundstar.functions.checks`` so a NULL in a NOT NULL
-column or an over-long text fails the write before it commits.  Each table
-has its own folder under the root, so the same root can be re-registered by
-a new session (``CREATE TABLE IF NOT EXISTS ... LOCATION``) and finds its
-rows again.
+column or an over-long text fails the write before it commits.
+
+A reset or an overwrite gives a table a new folder under the root.  The rows
+are written there first, then the table is switched to it in one step, so
+readers see either the old or the new rows.  Every switch is recorded under
+the root, and a new session that registers the same root finds the current rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundstar.functions.checks import guarded, violations
-from soundstar.plans.specs import ALL_TABLES, BY_NAME, TableSpec
+from soundstar.functions.checks import guarded
+from soundstar.plans.specs import ALL_TABLES, TableSpec
 
 
 def scratch_root(spark: SparkSession, label: str) -> str:
@@ -48,6 +52,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(base)
 
 
+FOLDERS_SCHEMA = "name string, folder string, switched bigint"
+
+
 class Warehouse:
     """The staging and star tables under ``root``, registered as database ``db``."""
 
@@ -57,7 +64,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.db = db or "wh_" + hashlib.sha1(self.root.encode()).hexdigest()[:12]
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.generation = ""
+        self.folders = self._recorded_folders()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.db}` LOCATION '{self.root}'")
 
     # -- naming -----------------------------------------------------------
@@ -65,8 +72,25 @@ class Warehouse:
         return f"`{self.db}`.`{table}`"
 
     def location(self, table: str) -> str:
-        suffix = f"-{self.generation}" if self.generation else ""
-        return f"{self.root}/{table}{suffix}"
+        return f"{self.root}/{self.folders.get(table, table)}"
+
+    def _recorded_folders(self) -> dict[str, str]:
+        """Each switched table's current folder: the one recorded last."""
+        try:
+            records = self.spark.read.schema(FOLDERS_SCHEMA).json(f"{self.root}/table_folders")
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            return {}
+        return dict(records.groupBy("name").agg(F.max_by("folder", "switched")).collect())
+
+    def _switch_folders(self, folders: dict[str, str]) -> None:
+        """Record new folders; the records of one call appear together, as one file."""
+        now = time.time_ns()
+        rows = [(name, folder, now) for name, folder in folders.items()]
+        (self.spark.createDataFrame(rows, FOLDERS_SCHEMA).coalesce(1)
+         .write.mode("append").json(f"{self.root}/table_folders"))
+        self.folders.update(folders)
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.db}.{table}")
@@ -104,7 +128,8 @@ class Warehouse:
         """
         for spec in specs:
             self.drop(spec)
-        self.generation = uuid.uuid4().hex[:8]
+        generation = uuid.uuid4().hex[:8]
+        self._switch_folders({spec.name: f"{spec.name}-{generation}" for spec in specs})
         for spec in specs:
             self.create(spec, layout=layout)
 
@@ -127,9 +152,12 @@ class Warehouse:
 
     # -- writes -----------------------------------------------------------
     def _layout_frame(self, spec: TableSpec, df: DataFrame, layout: bool) -> DataFrame:
-        if not layout or spec.layout_key:
-            # Bucketed tables hash and sort rows by the table's own definition.
+        if not layout:
             return df
+        if spec.layout_key:
+            # One task per bucket, so a write adds one file to each bucket; adaptive
+            # execution splits a bucket that a frequent key makes too large for one task.
+            return df.hint("rebalance", self.buckets, spec.layout_key)
         # Unbucketed tables: range-partition and sort by the sort key so each
         # file covers a narrow key range and scans can skip row groups.
         return df.repartitionByRange(spec.sort_key).sortWithinPartitions(spec.sort_key)
@@ -142,20 +170,25 @@ class Warehouse:
         self._layout_frame(spec, checked, layout).write.insertInto(self.qualified(spec.name))
 
     def overwrite(self, spec: TableSpec, df: DataFrame, layout: bool = False) -> None:
-        """Replace a table's rows, validating before the old rows are removed.
+        """Replace a table's rows in one step.
 
-        Spark deletes a table's files before an overwriting job runs, so the
-        checks are evaluated first as a separate aggregate; only when no rule
-        is broken does the overwrite start (with the checks inline again).
+        The new rows are checked and written to a new folder, and the table is
+        switched to it once the write has committed.  A write that fails or is
+        stopped leaves the old rows in place.  Earlier folders are left to the
+        retention policy of the storage.
         """
         self.create(spec, layout=layout)
-        bad = violations(df, spec).first()
-        if bad is not None:
-            raise ValueError(
-                f"{spec.name}.{bad['column_name']}: {bad['violations']} rows break {bad['rule']}")
-        checked = guarded(df, spec)
-        (self._layout_frame(spec, checked, layout)
-         .write.insertInto(self.qualified(spec.name), overwrite=True))
+        folder = f"{spec.name}-{uuid.uuid4().hex[:8]}"
+        incoming = self.qualified(folder.replace("-", "_"))
+        location = f"{self.root}/{folder}"
+        self.spark.sql(f"CREATE TABLE {incoming} LIKE {self.qualified(spec.name)} LOCATION '{location}'")
+        try:
+            self._layout_frame(spec, guarded(df, spec), layout).write.insertInto(incoming)
+        finally:
+            self.spark.sql(f"DROP TABLE {incoming}")  # the definition only: its files stay
+        self._switch_folders({spec.name: folder})
+        self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.qualified(spec.name))
 
     def analyze(self, name: str, columns: bool = False) -> None:
         """Refresh the table's statistics (size and row count) for the optimizer.
@@ -166,7 +199,3 @@ class Warehouse:
         """
         suffix = " FOR ALL COLUMNS" if columns else ""
         self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS{suffix}")
-
-
-def spec(name: str) -> TableSpec:
-    return BY_NAME[name]

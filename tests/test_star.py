@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from soundstar.plans import pipeline, star
 from soundstar.plans.warehouse import Warehouse
@@ -227,3 +228,38 @@ def test_star_only_rerun_keeps_staging(spark, tmp_root):
     counts = dict(loads.run_etl(spark, wh, tmp_root + "/no-landing", load=False))
     assert counts["staging_events"] == 7 and counts["staging_songs"] == 5
     assert [counts[t] for t in pipeline.STAR_ORDER] == [4, 3, 4, 3, 5]
+
+
+def test_overwrite_stopped_during_the_write_keeps_old_rows(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root + "/wh", db="golden_stopped")
+    spec = pipeline.SPECS["users"]
+    wh.create(spec)
+    wh.append(spec, spark.range(3).select(*(F.col("id").cast(f.dataType).alias(f.name) for f in wh.table("users").schema)))
+
+    @F.udf("string")
+    def lost_disk(value):
+        raise OSError("made up for the test: the disk is gone")
+
+    broken = wh.table("users").withColumn("first_name", lost_disk("first_name"))
+    with pytest.raises(Exception, match="the disk is gone"):
+        wh.overwrite(spec, broken)
+    assert wh.row_count("users") == 3
+
+
+def test_new_session_finds_rows_after_reset_and_overwrite(spark, tmp_root):
+    log, songs = golden_log(spark), golden_songs(spark)
+    first = Warehouse(spark, tmp_root + "/wh", db="golden_first")
+    first.reset()
+    pipeline.build_star(first, log, songs)
+    pipeline.build_table(first, "users", log, songs, mode="overwrite")
+    again = Warehouse(spark, tmp_root + "/wh", db="golden_again")
+    again.ensure()
+    for name in ("songplays", "users", "songs", "artists", "time"):
+        assert again.row_count(name) == first.row_count(name) > 0
+
+
+def test_layout_write_adds_at_most_one_file_per_bucket(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root + "/wh", db="golden_files", buckets=3)
+    pipeline.build_table(wh, "songplays", golden_log(spark).repartition(4), golden_songs(spark), layout=True)
+    files = wh.table("songplays").select(F.input_file_name()).distinct().count()
+    assert 1 <= files <= 3
