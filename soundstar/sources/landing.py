@@ -27,6 +27,8 @@ import json
 import re
 import sys
 import uuid
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -79,27 +81,53 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def objects_in_order(spark: SparkSession, root: str, prefix: str) -> Iterator[tuple[str, int, int]]:
+    """(key, size, modification time in milliseconds) of every object whose key starts with ``prefix``.
+
+    Keys come in byte order.  A folder is listed only when the walk reaches
+    it, so a caller that stops early leaves the rest unread.
+    """
+    base = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/")
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def walk(folder: str, path) -> Iterator[tuple[str, int, int]]:
+        entries = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName() + ("/" if status.isDirectory() else "")
+            entries.append((folder + name, status))
+        for key, status in sorted(entries, key=lambda entry: entry[0]):
+            if key.endswith("/"):
+                if key.startswith(prefix) or prefix.startswith(key):
+                    yield from walk(key, status.getPath())
+            elif key.startswith(prefix):
+                yield key, status.getLen(), status.getModificationTime()
+
+    if fs.exists(base):
+        yield from walk("", base)
+
+
 def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> DataFrame:
     """Objects whose key starts with ``prefix``: path, size and modification time.
 
     Only the first ``max_files`` keys in byte order are returned; 0 returns
-    no rows and a negative limit is an error.  File contents are never read.
+    no rows and a negative limit is an error.  Empty objects and names that
+    Spark's readers pass over (starting with ``_`` or ``.``) are listed too.
+    File contents are never read.
     """
     if max_files < 0:
         raise ValueError("max_files must be 0 or more")
-    files = _files(spark, root, prefix).select(
-        relative(F.col("path"), root).alias("path"),
-        F.col("length").cast("bigint").alias("size"),
-        F.col("modificationTime").alias("modified"))
-    files = files.where(F.col("path").startswith(prefix))
-    return files.orderBy("path").limit(max_files)
+    found = list(islice(objects_in_order(spark, root, prefix), max_files))
+    return (spark.createDataFrame(found, "path string, size bigint, modified bigint")
+            .withColumn("modified", F.timestamp_millis("modified")))
 
 
 # -- lines ------------------------------------------------------------------
 
-def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+def split_lines(spark: SparkSession, root: str, prefix: str, name: str = "*") -> DataFrame:
     """Lines of the files under ``prefix`` (key and raw text) from the splittable text source.
 
+    ``name`` is a pattern that the file names must match.
+
     Large files are split across tasks; invalid UTF-8 stays in the raw text,
     so it can still be detected.  Line numbers are not known here; loads
     that only need to accept or reject every line use this reader.
@@ -108,7 +136,7 @@ def split_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
     try:
         raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-               .text(f"{root.rstrip('/')}/{prefix}*"))
+               .option("pathGlobFilter", name).text(f"{root.rstrip('/')}/{prefix}*"))
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e):
             raise
@@ -261,11 +289,11 @@ def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True)
 
 
 def read_json_text(spark: SparkSession, paths: list[str] | str, keys: list[str],
-                   recursive: bool = False) -> DataFrame:
+                   recursive: bool = False, name: str = "*") -> DataFrame:
     """Spark's JSON reader with every field as text, failing on any malformed record."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
     return (spark.read.schema(schema).option("mode", "FAILFAST").option("lineSep", "\n")
-            .option("recursiveFileLookup", str(recursive).lower()).json(paths))
+            .option("recursiveFileLookup", str(recursive).lower()).option("pathGlobFilter", name).json(paths))
 
 
 def with_row_keys(df: DataFrame, key: str, start: int) -> DataFrame:
@@ -273,20 +301,22 @@ def with_row_keys(df: DataFrame, key: str, start: int) -> DataFrame:
     return df.withColumn(key, F.monotonically_increasing_id() + F.lit(start))
 
 
-def stage_batch(wh, typed: DataFrame, batch_id: str) -> None:
+def stage_batch(wh, typed: DataFrame, batch: str, column: str = "batch_id", kind: str = "STRING") -> None:
     """Replace one batch's rows in staging_events, which is then partitioned by batch.
 
-    A batch that is loaded again takes the place of its earlier rows.
+    A batch that is loaded again takes the place of its earlier rows.  The
+    partition column ``column`` has type ``kind``.
     """
-    wh.create(STAGING_EVENTS, partition_by="batch_id", extra=", batch_id STRING")
+    wh.create(STAGING_EVENTS, partition_by=column, extra=f", {column} {kind}")
     staged = wh.table("staging_events")
-    if "batch_id" not in staged.columns:
-        raise ValueError("staging_events holds a whole load; incremental loads need a warehouse of their own")
-    top = staged.where(F.col("batch_id") != batch_id).agg(F.max("staging_events_id")).first()[0]
+    if column not in staged.columns:
+        raise ValueError(f"staging_events isn't partitioned by {column}; these loads need a warehouse of their own")
+    top = staged.where(F.col(column) != F.lit(batch).cast(kind)).agg(F.max("staging_events_id")).first()[0]
     rows = guarded(with_row_keys(typed, "staging_events_id", 0 if top is None else top + 1), STAGING_EVENTS)
     rows.createOrReplaceTempView("_staged_batch")
+    literal = f"DATE '{batch}'" if kind == "DATE" else f"'{batch}'"
     names = ", ".join(f"`{c}`" for c in rows.columns)
-    typed.sparkSession.sql(f"INSERT OVERWRITE {wh.qualified('staging_events')} PARTITION (batch_id = '{batch_id}') "
+    typed.sparkSession.sql(f"INSERT OVERWRITE {wh.qualified('staging_events')} PARTITION ({column} = {literal}) "
                            f"SELECT {names} FROM _staged_batch")
 
 

@@ -128,6 +128,16 @@ def test_list_files_prefix_and_limit(spark, tmp_root):
     assert "content" not in landing.list_files(spark, root, "song_data", 1).columns
 
 
+def test_list_files_shows_empty_and_hidden_objects_in_byte_order(spark, tmp_root):
+    root = tmp_root + "/land"
+    for key in ["d/b/1.json", "d/b.json", "d/_hidden.json", "d/.dot/x y.json"]:
+        _write(root, key, b"{}")
+    _write(root, "d/empty.json", b"")
+    got = [tuple(r) for r in landing.list_files(spark, root, "d/", 10).select("path", "size").collect()]
+    assert got == [("d/.dot/x y.json", 2), ("d/_hidden.json", 2), ("d/b.json", 2), ("d/b/1.json", 2), ("d/empty.json", 0)]
+    assert landing.list_files(spark, tmp_root + "/nowhere", "d/", 10).count() == 0
+
+
 def test_incremental_loads_each_file_once(spark, tmp_root):
     root = tmp_root + "/land"
     _path_file(root)
@@ -224,3 +234,21 @@ def test_line_numbers_survive_file_splits(spark, tmp_root):
     assert sorted(got) == list(range(1, len(lines) + 1))
     for i, line in enumerate(lines, start=1):
         assert got[i] == line.decode("utf-8", errors="replace")
+
+
+def test_day_reload_takes_files_by_name_and_replaces_that_day_only(spark, tmp_root):
+    root = tmp_root + "/land"
+    _path_file(root)
+    _write(root, "log_data/2018/11/2018-11-05-events.json", GOOD + b"\n")
+    _write(root, "log_data/late/events-2018-11-05.json", GOOD + b"\n" + GOOD + b"\n")
+    _write(root, "log_data/2018/11/2018-11-06-events.json", GOOD + b"\n")
+    wh = Warehouse(spark, tmp_root + "/wh", db="reload_days")
+    assert loads.reload_day(spark, wh, root, "2018-11-06").count() == 1
+    for _ in range(2):
+        day = loads.reload_day(spark, wh, root, "2018-11-05")
+        assert day.count() == 3 and day.columns[-1] == "file_date"
+    assert wh.row_count("staging_events") == 4
+    _write(root, "log_data/2018/11/2018-11-05-events.json", b"not json\n")
+    with pytest.raises(ValueError, match="bad records"):
+        loads.reload_day(spark, wh, root, "2018-11-05")
+    assert wh.row_count("staging_events") == 4
