@@ -169,12 +169,28 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        distance: int = 4, groups: int = 7) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat the kept id and fingerprint count as copies too, so
-    one of them stays.  A group without ids keeps one row.
+    Rows that repeat the kept id and text count as copies too, so one of
+    them stays.  A group without ids keeps one row.
+
+    Decisions are made on ids and hashes, and only rows that go or have
+    repeats are listed.  The planner sends a short list to the texts, so these
+    stay where they are, and joins a long one by a shuffle.
     """
-    tagged = materialized(docs.withColumn("_simhash_fp", fingerprint(F.col(text_col), width)), "tagged")
-    prints = tagged.select(F.col(id_col).alias("id"), F.col("_simhash_fp").alias("fp"))
-    kept = (near_duplicate_components(prints, distance, groups).where("fp = kept_fp")
-            .select(F.col("fp").alias("_simhash_fp"), F.col("component_id").alias("_kept_id")))
-    return (tagged.join(kept, "_simhash_fp").where(F.col(id_col).eqNullSafe(F.col("_kept_id")))
-            .dropDuplicates(["_simhash_fp"]).select(docs.columns))
+    text_hash = F.xxhash64(F.col(text_col))
+    prints = materialized(docs.select(F.col(id_col).alias("id"), text_hash.alias("hash"),
+                                      fingerprint(F.col(text_col), width).alias("fp")), "simhash")
+    parts = near_duplicate_components(prints, distance, groups)
+    rows = (prints.groupBy("id", "hash", "fp").agg(F.count("*").alias("n")).join(parts, "fp")
+            .withColumn("first", (F.col("fp") == F.col("kept_fp")) & F.col("id").eqNullSafe(F.col("component_id"))))
+    # Different texts can share the kept id and fingerprint: the smallest hash stays.
+    chosen = rows.where("first").groupBy(F.col("fp").alias("chosen_fp")).agg(F.min("hash").alias("chosen_hash"))
+    judged = (rows.join(chosen, F.col("first") & (F.col("fp") == F.col("chosen_fp")), "left")
+              .withColumn("_stays", F.coalesce(F.col("hash") == F.col("chosen_hash"), F.lit(False))))
+    listed = materialized(judged.where("NOT _stays OR n > 1").select(
+        F.col("id").alias("_listed_id"), F.col("hash").alias("_listed_hash"), "_stays"), "copies")
+
+    keyed = docs.withColumn("_text_hash", text_hash)
+    same = F.col(id_col).eqNullSafe(F.col("_listed_id")) & (F.col("_text_hash") == F.col("_listed_hash"))
+    alone = keyed.join(listed, same, "left_anti")
+    repeated = keyed.join(listed.where("_stays"), same, "left_semi").dropDuplicates([id_col, "_text_hash"])
+    return alone.unionByName(repeated).select(docs.columns)

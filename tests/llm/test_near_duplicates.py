@@ -66,6 +66,14 @@ def test_near_duplicate_documents_with_odd_rows(spark):
     assert simhash.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_where_texts_share_id_and_fingerprint(spark):
+    """Upper case and spacing leave a fingerprint as it is, so these texts differ and share one."""
+    text = " ".join(f"word{k}" for k in range(50))
+    rows = [(1, text), (1, text.upper()), (1, text.upper()), (2, text), (None, text), (7, "alone"), (None, "no id"), (None, "no id")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept.collect()) == [(0, "no id"), (1, text), (7, "alone")]
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((12, 16))
