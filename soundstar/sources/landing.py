@@ -28,6 +28,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatch
 from itertools import islice
 
 import pandas as pd
@@ -106,6 +107,18 @@ def objects_in_order(spark: SparkSession, root: str, prefix: str) -> Iterator[tu
         yield from walk("", base)
 
 
+def refuse_hidden(spark: SparkSession, root: str, prefix: str, name: str = "*") -> None:
+    """Stop with the names of objects under ``prefix`` that Spark's readers would silently pass over.
+
+    Those are objects with a name or folder that starts with ``_`` or ``.``.
+    Empty ones, such as success markers, hold no records and are fine.
+    """
+    hidden = (key for key, size, _ in objects_in_order(spark, root, prefix)
+              if size and any(part.startswith(("_", ".")) for part in key.split("/")) and fnmatch(key.split("/")[-1], name))
+    if first := list(islice(hidden, 5)):
+        raise ValueError(f"objects whose names start with _ or . can't be read; rename them: {', '.join(first)}")
+
+
 def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> DataFrame:
     """Objects whose key starts with ``prefix``: path, size and modification time.
 
@@ -134,6 +147,7 @@ def split_lines(spark: SparkSession, root: str, prefix: str, name: str = "*") ->
     """
     from pyspark.errors import AnalysisException
 
+    refuse_hidden(spark, root, prefix, name)
     try:
         raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", name).text(f"{root.rstrip('/')}/{prefix}*"))
@@ -164,6 +178,8 @@ def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (
     base = root.rstrip("/")
     # Given keys are read by one reader, whatever their number.
     paths = [[literal_path(f"{base}/{k}") for k in keys]] if keys else [f"{base}/{p}*" for p in prefixes]
+    for prefix in () if keys else prefixes:
+        refuse_hidden(spark, root, prefix)
     if keys == [] or not paths:
         return spark.createDataFrame([], "path string, line_no int, line string")
     frames = []
@@ -384,6 +400,7 @@ SONG_KEYS = [c.name for c in STAGING_SONGS.columns]
 def song_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """One row per song file: key, modification time and its repaired one-line JSON text."""
     ship_by_value(sys.modules[__name__])
+    refuse_hidden(spark, root, prefix)
     files = _files(spark, root, prefix).select("path", "modificationTime", "content")
     repaired = files.select("path", "content").mapInPandas(_repair_files, "path string, text string")
     return repaired.join(files.select("path", "modificationTime"), "path").select(

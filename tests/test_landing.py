@@ -138,6 +138,17 @@ def test_list_files_shows_empty_and_hidden_objects_in_byte_order(spark, tmp_root
     assert landing.list_files(spark, tmp_root + "/nowhere", "d/", 10).count() == 0
 
 
+@pytest.mark.parametrize("key", ["log_data/_part/a.json", "log_data/.a.json"])
+def test_loads_name_objects_that_readers_pass_over(spark, tmp_root, key):
+    root = tmp_root + "/land"
+    _write(root, "log_data/_SUCCESS", b"")
+    landing.refuse_hidden(spark, root, "log_data/")
+    _write(root, key, b"{}")
+    for read in (landing.split_lines, lambda *a: landing.numbered_lines(a[0], a[1], (a[2],)), landing.song_objects):
+        with pytest.raises(ValueError, match=key.split("/")[-1]):
+            read(spark, root, "log_data/")
+
+
 def test_incremental_loads_each_file_once(spark, tmp_root):
     root = tmp_root + "/land"
     _path_file(root)

@@ -52,3 +52,16 @@ def test_fuzzy_match_finds_spelling_variants(spark):
     assert got[("the lanterns ", "Harbor  Light")] == ("SO1", 1.0)
     assert got[("Mivi Ormarpe", "Trian")][0] == "SO2"
     assert got[("Nobody", "Nothing")] == (None, None)
+
+
+def test_fuzzy_match_sees_through_versions_guests_and_two_edits(spark):
+    # Made-up catalog and play pairs.
+    catalog = spark.createDataFrame(
+        [("The Lanterns", "Harbor Light", "SO1"), ("The Lanterns", "Stone River", "SO2"), ("The Owls", "The The", "SO3")],
+        "artist_name string, title string, song_id string")
+    variants = [("The Lanterns", "Harbor Light (Live)"), ("The Lanterns", "Harbour Lights"),
+                ("The Lanterns feat. Mia Vale", "Harbor Light"), ("The Lanterns", "Harbor Light - 2009 Remaster")]
+    others = [("The Lanterns", "Winter Train"), ("The Owls", "Harbor Light"), ("", "???"), (None, "Harbor Light")]
+    unmatched = spark.createDataFrame([(a, s, 1) for a, s in variants + others], "artist string, song string, plays bigint")
+    got = {(r["artist"], r["song"]): r["matched_song_id"] for r in matching.fuzzy_matches(unmatched, catalog).collect()}
+    assert got == {**dict.fromkeys(variants, "SO1"), **dict.fromkeys(others)}
