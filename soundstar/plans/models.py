@@ -1,10 +1,12 @@
 """Behavioural scores per user: churn risk and upgrade propensity.
 
 Features are per-user aggregates of the log (counts per page, plays,
-sessions, active days, paid share, tenure), computed with one grouped
-aggregation.  A logistic regression from ``pyspark.ml`` is fitted on all
-users with known outcomes and scores every user; training and scoring are
-distributed, and class weights balance the rare positive class.
+sessions, active days, paid share, tenure) over a window of one length for
+everyone, so no score can come from how long a user was observed.  A logistic
+regression from ``pyspark.ml`` learns from the first third of the log's time
+which users have the outcome later.  It then scores every user by the window
+before the outcome or, without one, before the end of the log.  Training and
+scoring are distributed, and class weights balance the rare positive class.
 """
 
 from __future__ import annotations
@@ -29,16 +31,20 @@ def _page_col(page: str) -> str:
     return "n_" + page.lower().replace(" ", "_")
 
 
-def user_features(log: DataFrame, until: DataFrame | None = None) -> DataFrame:
-    """One row per user with behaviour features from rows before their cut-off.
+def log_period(log: DataFrame) -> tuple[int, int]:
+    """First and last ``ts`` of the log's users; zeros for a log without any."""
+    first, last = log.where(has_user()).agg(F.min("ts"), F.max("ts")).first()
+    return first or 0, last or 0
 
-    ``until`` (userId, cutoff) limits each user's rows to ``ts < cutoff``;
-    users absent from it keep all rows.
+
+def user_features(log: DataFrame, users: DataFrame, end: Column, length: int) -> DataFrame:
+    """``users`` with behaviour features from their rows in the ``length`` ms before ``end``.
+
+    Users without rows in that window have zeros.
     """
-    rows = log.where(has_user())
-    if until is not None:
-        rows = (rows.join(until, "userId", "left")
-                .where(F.col("cutoff").isNull() | (F.col("ts") < F.col("cutoff"))))
+    windows = users.withColumn("_end", end)
+    rows = log.join(windows.select("userId", "_end"), "userId").where(
+        (F.col("ts") < F.col("_end")) & (F.col("ts") >= F.col("_end") - length))
     play = F.col("page") == "NextSong"
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("events"),
@@ -47,27 +53,20 @@ def user_features(log: DataFrame, until: DataFrame | None = None) -> DataFrame:
         F.countDistinct(F.floor(F.col("ts") / DAY_MS)).alias("active_days"),
         F.count_if(play & (F.col("level") == "paid")).alias("paid_plays"),
         F.avg(F.when(play, F.col("length"))).alias("avg_length"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max("registration").alias("registration"),
+        F.max(F.col("_end") - F.col("registration")).alias("tenure"),
         F.max(F.when(F.col("gender") == "M", 1).otherwise(0)).alias("male"),
-        F.max_by("level", "ts").alias("last_level"),
     ] + [F.count_if(F.col("page") == p).alias(_page_col(p)) for p in PAGES]
-    f = rows.groupBy("userId").agg(*aggs)
-    per_play = [F.col(_page_col(p)) / F.greatest(F.col("plays"), F.lit(1)) for p in PAGES]
-    return f.select(
-        "userId", "last_level",
-        *[F.col(c).cast("double").alias(c) for c in ["events", "plays", "sessions", "active_days"]],
-        (F.col("paid_plays") / F.greatest(F.col("plays"), F.lit(1))).alias("paid_share"),
-        F.coalesce("avg_length", F.lit(0.0)).alias("avg_length"),
-        ((F.col("last_ts") - F.col("first_ts")) / DAY_MS).alias("span_days"),
-        F.coalesce((F.col("last_ts") - F.col("registration")) / DAY_MS, F.lit(0.0)).alias("tenure_days"),
-        (F.col("plays") / F.greatest(F.col("sessions"), F.lit(1))).alias("plays_per_session"),
-        F.col("male").cast("double").alias("male"),
-        *[c.alias(_page_col(p) + "_rate") for c, p in zip(per_play, PAGES)])
-
-
-FEATURES = (["events", "plays", "sessions", "active_days", "paid_share", "avg_length", "span_days",
+    values = {
+        **{c: F.col(c) for c in ["events", "plays", "sessions", "active_days", "avg_length", "male"]},
+        "paid_share": F.col("paid_plays") / F.greatest("plays", F.lit(1)),
+        "tenure_days": F.col("tenure") / DAY_MS,
+        "plays_per_session": F.col("plays") / F.greatest("sessions", F.lit(1)),
+        **{_page_col(p) + "_rate": F.col(_page_col(p)) / F.greatest("plays", F.lit(1)) for p in PAGES}}
+    found = rows.groupBy("userId").agg(*aggs).select("userId", *(v.cast("double").alias(c) for c, v in values.items()))
+    return users.join(found, "userId", "left").fillna(0.0, FEATURES)
+
+
+FEATURES = (["events", "plays", "sessions", "active_days", "paid_share", "avg_length",
              "tenure_days", "plays_per_session", "male"] + [_page_col(p) + "_rate" for p in PAGES])
 
 
@@ -97,29 +96,41 @@ def apply_model(model: PipelineModel, features: DataFrame, score: str) -> DataFr
         "_raw", "_x", "rawPrediction", "probability", "prediction")
 
 
-def fit_scores(features: DataFrame, label: str, score: str) -> DataFrame:
-    """Fit on ``label`` and score the same users; constant scores when one class is missing."""
-    pos = features.where(F.col(label)).limit(1).count()
-    neg = features.where(~F.col(label)).limit(1).count()
-    if not (pos and neg):
-        return features.withColumn(score, F.lit(float(pos)))
-    return apply_model(fit_model(features, label), features, score)
+def training_features(behaviour: DataFrame, users: DataFrame, label: str, period: tuple[int, int]) -> DataFrame:
+    """Users active in the first third of the period, with that third's features and whether the outcome came later.
+
+    ``users`` has userId and ``outcome_ts``; users with an earlier outcome are left out.
+    """
+    length = (period[1] - period[0]) // 3
+    cut = period[0] + length
+    open_users = users.where(F.col("outcome_ts").isNull() | (F.col("outcome_ts") >= cut))
+    return (user_features(behaviour, open_users, F.lit(cut), length).where(F.col("events") > 0)
+            .withColumn(label, F.col("outcome_ts").isNotNull()))
+
+
+def outcome_scores(behaviour: DataFrame, users: DataFrame, label: str, score: str, period: tuple[int, int]) -> DataFrame:
+    """``users`` with current features, ``label`` and ``score``; a constant score when one class is missing."""
+    train = training_features(behaviour, users, label, period).persist()
+    seen = {row[label]: row["count"] for row in train.groupBy(label).count().collect()}
+    now = user_features(behaviour, users, F.coalesce("outcome_ts", F.lit(period[1] + 1)), (period[1] - period[0]) // 3
+                        ).withColumn(label, F.col("outcome_ts").isNotNull())
+    scored = (apply_model(fit_model(train, label), now, score) if len(seen) == 2
+              else now.withColumn(score, F.lit(float(True in seen))))
+    train.unpersist()
+    return scored
 
 
-def churn_features(log: DataFrame) -> DataFrame:
-    """Per-user features before any cancellation, with the ``churned`` label."""
-    cancels = (log.where(has_user() & (F.col("page") == "Cancellation Confirmation"))
-               .groupBy("userId").agg(F.min("ts").alias("cutoff")))
-    # Cancellation pages themselves are the outcome, not behaviour.
-    behaviour = log.where(~F.col("page").isin("Cancel", "Cancellation Confirmation"))
-    return (user_features(behaviour, cancels)
-            .join(cancels.select("userId", F.lit(True).alias("churned")), "userId", "left")
-            .withColumn("churned", F.coalesce("churned", F.lit(False))))
+def churn_inputs(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Behaviour rows without the cancellation pages, and users with their level and cancellation time."""
+    cancelled = F.min(F.when(F.col("page") == "Cancellation Confirmation", F.col("ts")))
+    users = log.where(has_user()).groupBy("userId").agg(
+        cancelled.alias("outcome_ts"), F.max_by("level", "ts").alias("last_level"))
+    return log.where(~F.col("page").isin("Cancel", "Cancellation Confirmation")), users
 
 
 def churn_scores(log: DataFrame) -> DataFrame:
     """Churn risk per user, trained on users who reached the cancellation confirmation."""
-    scored = fit_scores(churn_features(log), "churned", "churn_score")
+    scored = outcome_scores(*churn_inputs(log), "churned", "churn_score", log_period(log))
     return scored.select(F.col("userId").alias("user_id"), F.col("last_level").alias("level"),
                          "churned", "churn_score", "plays", "active_days")
 
@@ -127,18 +138,15 @@ def churn_scores(log: DataFrame) -> DataFrame:
 def upgrade_scores(log: DataFrame) -> DataFrame:
     """Propensity of free users to move to paid, trained on users who upgraded.
 
-    Features come from a user's free-level rows before their first upgrade;
-    the upgrade pages themselves are left out.
+    Features come from free-level rows; the upgrade pages themselves are left out.
     """
-    starts = level_run_starts(log)
-    upgrades = (starts.where((F.col("level") == "paid") & (F.col("prev.level") == "free"))
-                .groupBy("userId").agg(F.min("ts").alias("cutoff")))
+    upgrades = (level_run_starts(log).where((F.col("level") == "paid") & (F.col("prev.level") == "free"))
+                .groupBy("userId").agg(F.min("ts").alias("outcome_ts")))
+    users = (log.where(has_user()).groupBy("userId")
+             .agg(F.max_by("level", "ts").alias("current_level"), F.count_if(F.col("level") == "free").alias("free_rows"))
+             .where("free_rows > 0").join(upgrades, "userId", "left"))
     free_rows = log.where((F.col("level") == "free") & (F.col("page") != "Submit Upgrade"))
-    current = log.where(has_user()).groupBy("userId").agg(F.max_by("level", "ts").alias("current_level"))
-    feats = (user_features(free_rows, upgrades)
-             .join(upgrades.select("userId", F.lit(True).alias("upgraded")), "userId", "left")
-             .withColumn("upgraded", F.coalesce("upgraded", F.lit(False))))
-    scored = fit_scores(feats, "upgraded", "upgrade_score").join(current, "userId")
+    scored = outcome_scores(free_rows, users, "upgraded", "upgrade_score", log_period(log))
     return scored.select(F.col("userId").alias("user_id"), "upgraded", "upgrade_score",
                          (F.col("current_level") == "free").alias("currently_free"), "plays")
 

@@ -19,18 +19,35 @@ def _auc(pairs):
 
 def test_churn_model_ranks_held_out_users(spark, data_dir):
     log = tables.listen_log(spark, os.path.join(data_dir, "sf0.1"))
-    feats = models.churn_features(log).persist()
-    train, test = feats.randomSplit([0.7, 0.3], seed=11)
-    model = models.fit_model(train, "churned")
-    held = models.apply_model(model, test, "s")
-    pairs = [(r["s"], r["churned"]) for r in held.select("s", "churned").collect()]
+    behaviour, users = models.churn_inputs(log)
+    feats = models.training_features(behaviour, users, "churned", models.log_period(log)).persist()
+    fold = F.pmod(F.xxhash64("userId"), F.lit(3))
+    pairs = []
+    for k in range(3):  # every user is scored by a model that has not seen them
+        model = models.fit_model(feats.where(fold != k), "churned")
+        held = models.apply_model(model, feats.where(fold == k), "s")
+        pairs += [(r["s"], r["churned"]) for r in held.select("s", "churned").collect()]
     assert any(y for _, y in pairs) and not all(y for _, y in pairs)
     assert _auc(pairs) > 0.6
     scored = models.churn_scores(log)
-    assert scored.count() == feats.count()
+    assert scored.count() == users.count()
     assert scored.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
 
 
+def test_features_cover_one_window_for_everyone(spark):
+    # Made-up listeners: one leaves on day 20, one stays to day 90, one is silent at the end.
+    day = models.DAY_MS
+    rows = [("a", d * day, "NextSong") for d in range(20)] + [("a", 20 * day, "Cancellation Confirmation")]
+    rows += [("b", d * day, "NextSong") for d in range(91)] + [("c", 3 * day, "NextSong")]
+    log = spark.createDataFrame(rows, "userId string, ts bigint, page string").selectExpr(
+        "*", "1 AS sessionId", "'free' AS level", "200.0D AS length", "0L AS registration", "'F' AS gender")
+    behaviour, users = models.churn_inputs(log)
+    got = models.user_features(behaviour, users, F.coalesce("outcome_ts", F.lit(90 * day)), 10 * day)
+    assert {r["userId"]: (r["plays"], r["active_days"]) for r in got.collect()} == {"a": (10, 10), "b": (10, 10), "c": (0, 0)}
+    train = models.training_features(behaviour, users, "churned", models.log_period(log))
+    assert {r["userId"]: r["churned"] for r in train.collect()} == {"b": False, "c": False}
+
+
 def test_upgrade_scores_cover_free_users(spark, data_dir):
     log = tables.listen_log(spark, os.path.join(data_dir, "sf0.01"))
     out = models.upgrade_scores(log)
@@ -61,7 +78,7 @@ def test_fuzzy_match_sees_through_versions_guests_and_two_edits(spark):
         "artist_name string, title string, song_id string")
     variants = [("The Lanterns", "Harbor Light (Live)"), ("The Lanterns", "Harbour Lights"),
                 ("The Lanterns feat. Mia Vale", "Harbor Light"), ("The Lanterns", "Harbor Light - 2009 Remaster")]
-    others = [("The Lanterns", "Winter Train"), ("The Owls", "Harbor Light"), ("", "???"), (None, "Harbor Light")]
+    others = [("The Lanterns", "Winter Train"), ("The Owls", "Harbor Light"), ("The Pointers", "Harbor Light"), ("", "???"), (None, "Harbor Light")]
     unmatched = spark.createDataFrame([(a, s, 1) for a, s in variants + others], "artist string, song string, plays bigint")
     got = {(r["artist"], r["song"]): r["matched_song_id"] for r in matching.fuzzy_matches(unmatched, catalog).collect()}
     assert got == {**dict.fromkeys(variants, "SO1"), **dict.fromkeys(others)}
