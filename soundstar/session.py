@@ -3,7 +3,8 @@
 Adaptive execution re-plans joins and aggregations from runtime sizes,
 coalesces small shuffle partitions and splits skewed join partitions (a
 heavily played song or a heavy account).  The session time zone is pinned
-to UTC for display; the jobs themselves use zone-less timestamps.
+to UTC for display; the jobs themselves use zone-less timestamps.  Streaming
+state lives in RocksDB on disk, so it can outgrow an executor's memory.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
