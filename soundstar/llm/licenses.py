@@ -1,6 +1,7 @@
 """Find license notices in text by an exact set-similarity join.
 
-Every line of a document is a block of words.  A block matches a template when
+Every line of a document is a block of words, and so is every run of words over
+line ends that is about as long as a template.  A block matches a template when
 it holds at least ``threshold`` of the template's distinct words.  Words are
 ordered by how many documents have them, rarest first.  A matching block must
 hold a word of the template's short prefix in that order (prefix filter),
@@ -10,6 +11,7 @@ the first shared word (position filter).  Blocks that pass are compared in full.
 
 from __future__ import annotations
 
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
 from math import ceil
 
@@ -53,7 +55,7 @@ class TemplateIndex:
             return frequency.get(word, 0), word
 
         self.order, self.by_prefix = order, {}
-        self.entries = []
+        self.entries, self.spans = [], []
         for label, texts in templates.items():
             for text in texts:
                 words = sorted(set(words_of(text.encode())), key=order)
@@ -61,10 +63,12 @@ class TemplateIndex:
                 for word in words[:len(words) - need + 1]:
                     self.by_prefix.setdefault(word, []).append(len(self.entries))
                 self.entries.append((label, words, need))
+                # Room for other words among those of the notice, in the share that it may lack.
+                self.spans.append(ceil(len(words_of(text.encode())) / threshold - 1e-9))
         self.vocabulary = {w for _, words, _ in self.entries for w in words}
 
-    def match(self, block: set[bytes]) -> list[tuple[str, float]]:
-        """(label, containment) of every template that the block's words meet."""
+    def match(self, block: set[bytes]) -> list[tuple[int, float]]:
+        """(template, containment) of every template that the block's words meet."""
         hits = self.by_prefix.keys() & block
         if not hits:
             return []
@@ -72,14 +76,52 @@ class TemplateIndex:
         place = {w: k for k, w in enumerate(known)}
         found = []
         for k in {k for word in hits for k in self.by_prefix[word]}:
-            label, words, need = self.entries[k]
+            _, words, need = self.entries[k]
             first = next(i for i, w in enumerate(words) if w in block)
             if len(known) < need or min(len(words) - first, len(known) - place[words[first]]) < need:
                 continue
             if (shared := len(block.intersection(words))) >= need:
-                found.append((label, shared / len(words)))
+                found.append((k, shared / len(words)))
         return found
 
+    def wrapped(self, k: int, lines: Sequence[Sequence[bytes]], alone: set[int]) -> list[tuple[int, float]]:
+        """(line, containment) of template ``k`` in runs of words over line ends, outside the lines ``alone``.
+
+        Of runs that overlap, the fullest counts; ``line`` is the one where it starts.
+        """
+        _, words, need = self.entries[k]
+        known, inside, counts, found, at = set(words), deque(), Counter(), [], 0
+        for line, own in enumerate(lines):
+            if line in alone:
+                inside.clear()
+                counts.clear()
+            for place, word in enumerate(own if line not in alone else (), at):
+                if word not in known:
+                    continue
+                inside.append((place, line, word))
+                counts[word] += 1
+                while inside[0][0] <= place - self.spans[k] or counts[inside[0][2]] > 1:
+                    counts[inside.popleft()[2]] -= 1
+                if (shared := sum(n > 0 for n in counts.values())) < need:
+                    continue
+                run = (shared, inside[0][1], inside[0][0], place)
+                if not found or run[2] > found[-1][3]:
+                    found.append(run)
+                elif shared > found[-1][0]:
+                    found[-1] = run
+            at += len(own)
+        return [(line, shared / len(words)) for shared, line, _, _ in found]
+
+    def blocks(self, lines: Sequence[Sequence[bytes]]) -> list[tuple[int, str, float]]:
+        """(line, label, containment) of every line that meets a template, and of every notice wrapped over lines."""
+        possible = self.match({word for own in lines for word in own})
+        if not possible:
+            return []
+        found = [(line, k, c) for line, own in enumerate(lines) for k, c in self.match(set(own))]
+        found += [(line, k, c) for k, _ in possible
+                  for line, c in self.wrapped(k, lines, {line for line, other, _ in found if other == k})]
+        return [(line, self.entries[k][0], c) for line, k, c in sorted(found)]
+
 
 def license_notices(docs: DataFrame, out: str = "notices", text_col: str = "text",
                     templates: Mapping[str, Sequence[str]] = TEMPLATES, phrases: Mapping[str, str] = PHRASES,
@@ -88,8 +130,8 @@ def license_notices(docs: DataFrame, out: str = "notices", text_col: str = "text
 
     ``places`` lists the word numbers, from 0, where a phrase starts, and
     ``base_labels`` the phrases' labels.  ``blocks`` lists (line, label,
-    containment) for every line that meets a template, and ``labels`` adds
-    their labels.  A null text has no words; repeated lines are reported each time.
+    containment) for every line that meets a template and for every notice
+    wrapped over lines, with its first line; ``labels`` adds their labels.  A null text has no words; repeated lines are reported each time.
     """
     text = F.col(text_col)
     vocabulary = {w for texts in templates.values() for t in texts for w in words_of(t.encode())}
@@ -101,11 +143,9 @@ def license_notices(docs: DataFrame, out: str = "notices", text_col: str = "text
     def scan(texts: pd.Series) -> pd.DataFrame:
         index, rows = TemplateIndex(*index_args), []
         for raw in texts:
-            n, words, blocks = 0, [], []
-            for line, content in enumerate((raw or b"").split(b"\n")):
-                own = content.translate(FOLD).split()
-                words += own
-                blocks += [{"line": line, "label": label, "containment": c} for label, c in index.match(set(own))]
+            lines = [content.translate(FOLD).split() for content in (raw or b"").split(b"\n")]
+            words = [w for own in lines for w in own]
+            blocks = [{"line": line, "label": label, "containment": c} for line, label, c in index.blocks(lines)]
             flat, places, base = b" " + b" ".join(words) + b" ", [], set()
             for needle, label in needles.items():
                 at = flat.find(needle)

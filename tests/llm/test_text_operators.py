@@ -124,6 +124,15 @@ def test_license_lines_equal_full_comparison(spark):
     assert licenses.license_notices(docs).where("doc_id = 2").first()["notices"]["places"] == [0, 2]
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    bsd = ("/*\n * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that\n */")
+    texts = [bsd, f"{bsd}\ncode\n{bsd}", "Redistribution and use in source\n" + "other words here\n" * 9 + "and binary forms, with or without modification"]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: [tuple(b) for b in r["notices"]["blocks"]] for r in found.collect()}
+    assert got == {0: [(1, "bsd", 1.0)], 1: [(1, "bsd", 1.0), (6, "bsd", 1.0)], 2: []}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up for the test: invented insults in invented sentences.
     insults = ["you grumblewit", "you snorkelhead"]
