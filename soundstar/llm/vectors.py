@@ -3,13 +3,17 @@
 Each pass hashes a vector to the signs of random projections and sorts all
 vectors by that string of bits, so close vectors tend to stand close
 together.  Vectors inside a window of neighbours are compared exactly, and
-the components of all passes are united.  Links are then counted inside each
+the components of all passes are united.  Where more vectors share the start
+of their bits than a window reaches, those not yet in one component are
+compared with the whole range, block by block.  Links are then counted inside each
 component, in blocks, so a dense group gets its full counts although no pass
 compares all of it and no pair of vectors is ever written out.
 """
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,6 +48,50 @@ def projection_hashes(passes: int, seed: int):
     return hashes
 
 
+def connect_ranges(hashed: DataFrame, usable: DataFrame, parts: DataFrame, reach: int, bits: int,
+                   min_cosine: float, block: int) -> DataFrame:
+    """Links (a, b) that join the components ``parts`` inside ranges of over ``reach`` vectors.
+
+    A range holds the vectors of one pass, label and length whose hashes start
+    with the same ``bits``.  Members of its largest component are compared only
+    with the others.
+    """
+    key = ["pass", "label", "length", "start"]
+    cells = (hashed.select("pass", "label", "length", F.shiftrightunsigned("hash", BITS - bits).alias("start"), "row")
+             .join(parts.withColumnRenamed("node", "row"), "row", "left")
+             .withColumn("component", F.coalesce("component", "row")))
+    crowded = materialized(
+        cells.groupBy(*key, "component").agg(F.count("*").alias("n"))
+        .groupBy(*key).agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
+        .where((F.col("n") > reach) & (F.col("most.n") < F.col("n")))
+        .select(*key, F.col("most.component").alias("largest"), F.ceil(F.col("n") / block).alias("blocks"),
+                F.ceil((F.col("n") - F.col("most.n")) / block).alias("other_blocks")), "crowded-ranges")
+    members = cells.join(crowded, key).join(usable.select("row", "vector"), "row")
+
+    def dealt(rows: DataFrame, own: str, own_blocks: str, every: str, every_blocks: str, other: bool) -> DataFrame:
+        return rows.select(*key, "row", "vector", F.lit(other).alias("other"),
+                           F.pmod(F.xxhash64("row"), F.col(own_blocks)).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(every_blocks) - 1)).alias(every))
+
+    pairs = dealt(members, "i", "blocks", "j", "other_blocks", False).unionByName(
+        dealt(members.where("component != largest"), "j", "other_blocks", "i", "blocks", True))
+
+    def connect(part: pd.DataFrame) -> pd.DataFrame:
+        left, right = part[part["other"]], part[~part["other"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        near = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= min_cosine
+        ids, n = np.r_[left["row"], right["row"]], len(left)
+        root, last = np.arange(len(ids)), None
+        while last is None or (root != last).any():
+            last, root = root, root.copy()
+            root[:n] = np.minimum(root[:n], np.where(near, root[n:], len(ids)).min(1))
+            root[n:] = np.minimum(root[n:], np.where(near, root[:n, None], len(ids)).min(0))
+        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+
+    return pairs.groupBy(*key, "i", "j").applyInPandas(connect, "a bigint, b bigint")
+
+
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", min_cosine: float = 0.98, passes: int = 12, window: int = 256,
                     block: int = 512, seed: int = 7) -> DataFrame:
@@ -67,9 +115,10 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         & F.exists(value, lambda x: x != 0))
 
     hashed = usable.select("row", "label", "vector",
-                           F.posexplode(projection_hashes(passes, seed)(value)).alias("pass", "hash"))
+                           F.posexplode(projection_hashes(passes, seed)(value)).alias("pass", "hash")
+                           ).withColumn("length", F.size("vector"))
     order = [F.col(c) for c in ("pass", "label", "length", "hash", "row")]
-    placed = ranged_keys(hashed.withColumn("length", F.size("vector")), "place", order, key_type="bigint")
+    placed = ranged_keys(hashed, "place", order, key_type="bigint")
     half = window // 2
     windows = placed.withColumn("window", F.explode(F.array(
         F.floor(F.col("place") / half), F.floor(F.col("place") / half) + 1)))
@@ -90,6 +139,12 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     links = (windows.select("window", "pass", "label", "length", "row", "vector")
              .groupBy("window").applyInPandas(connect, "a bigint, b bigint"))
     parts = materialized(connected_components(links), "vector-components")
+    # So many bits that scattered vectors leave about half of a window's reach in a range.
+    bits = min(BITS, max(1, ceil(log2(2 * max(1, usable.count()) / half))))
+    more = materialized(connect_ranges(hashed, usable, parts, half, bits, min_cosine, block), "range-links")
+    if not more.isEmpty():
+        joined = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        parts = materialized(connected_components(joined), "vector-components")
 
     # Count links inside components: members are dealt into blocks, and each pair of blocks is compared once.
     sizes = parts.groupBy("component").agg(F.ceil(F.count("*") / block).alias("blocks"))

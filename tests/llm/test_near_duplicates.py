@@ -94,3 +94,17 @@ def test_similar_vectors_equal_brute_force(spark):
     assert got[0] == [(near[0].sum() - 1, 0, True)] * 2 and got[None] == [(near[-1].sum() - 1, 0, False)]
     assert all(got[k] == [(0, k, True)] for k in range(500, 507))
     assert vectors.similar_vectors(df.limit(0)).count() == 0
+
+
+def test_copies_around_one_vector_stay_together_beyond_all_windows(spark):
+    """Each copy is near the first vector only, and there are more copies than all windows reach."""
+    rng = np.random.default_rng(4)
+    centre = rng.standard_normal(384)
+    centre /= np.linalg.norm(centre)
+    noise = rng.standard_normal((600, 384))
+    noise -= np.outer(noise @ centre, centre)
+    copies = 0.985 * centre + np.sqrt(1 - 0.985**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate([centre, *copies])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.similar_vectors(df, window=16, block=64).collect()}
+    assert got == {0: (600, 0), **{k: (1, 0) for k in range(1, 601)}}
