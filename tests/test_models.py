@@ -82,3 +82,14 @@ def test_fuzzy_match_sees_through_versions_guests_and_two_edits(spark):
     unmatched = spark.createDataFrame([(a, s, 1) for a, s in variants + others], "artist string, song string, plays bigint")
     got = {(r["artist"], r["song"]): r["matched_song_id"] for r in matching.fuzzy_matches(unmatched, catalog).collect()}
     assert got == {**dict.fromkeys(variants, "SO1"), **dict.fromkeys(others)}
+
+
+def test_fuzzy_match_sees_through_notes_in_the_catalog_and_an_edit_in_each_field(spark):
+    # Made-up catalog and play pairs; the words of the notes are the rarest.
+    catalog = spark.createDataFrame(
+        [("Lanterns", "Garden (Album Version)", "SO1"), ("Mia Vale feat. Rare Guest", "Harbor", "SO2"), ("Pointers", "Train", "SO3")]
+        + [(f"Mia Vale {k}", f"Garden {k}", f"SX{k}") for k in range(9)], "artist_name string, title string, song_id string")
+    expected = {("Lanterns", "Garden"): "SO1", ("Mia Vale", "Harbor"): "SO2", ("Ponters", "Tran"): "SO3", ("Pointers", "Garden"): None}
+    unmatched = spark.createDataFrame([(a, s, 1) for a, s in expected], "artist string, song string, plays bigint")
+    got = {(r["artist"], r["song"]): r["matched_song_id"] for r in matching.fuzzy_matches(unmatched, catalog).collect()}
+    assert got == expected
