@@ -25,7 +25,7 @@ PATTERNS = [
     ("assign", ASSIGN, 2, 12),
     ("access", "AKIA[A-Z0-9]{14,}", 0, 18),
     ("hex", "[0-9a-f]{16,}", 0, 16),
-    ("bare", "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24),
+    ("bare", "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24),
 ]
 BASE_KINDS = ["assign", "access", "hex"]
 SPAN = "struct<kind:int,start:bigint,end:bigint,value:string>"

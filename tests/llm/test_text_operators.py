@@ -107,6 +107,14 @@ def test_secrets_by_owner(spark):
     assert credentials.secret_spans(docs.limit(0)).count() == 0
 
 
+def test_long_secret_with_a_late_digit(spark):
+    # Made up for the test: not a real credential.
+    value = "qWxZ" * 15 + "7bN"
+    docs = spark.createDataFrame([(1, "s1", f"see {value} here"), (2, "s1", "x" * 70)], "doc_id long, source string, text string")
+    got = {r["doc_id"]: [(s["kind"], s["value"]) for s in r["secrets"]] for r in credentials.secret_spans(docs).collect()}
+    assert got == {1: [("bare", value)], 2: []}
+
+
 def test_license_lines_equal_full_comparison(spark):
     texts = ["intro\nReleased under the MIT License.\nend", "released, the license (MIT) under", "MIT license MIT License", None, "",
              "Licensed under CC BY-NC 4.0", "the under license of general public things"]
