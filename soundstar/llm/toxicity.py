@@ -3,7 +3,7 @@
 Words are compared by the gap-weighted subsequence kernel: two words are alike
 when they share many short subsequences of letters, and gaps only lower the
 weight.  An insult with inserted or dropped characters therefore stays close to
-the plain one.  A few landmark words, chosen from labelled texts, stand
+the plain one.  Landmark words, chosen from labelled texts, stand
 for the whole kernel (Nystroem method): a text is described by its closest word
 to each landmark, and a linear SVM over these values, scaled by a logistic
 curve, gives the score.
@@ -182,12 +182,14 @@ def fit_scale(margin: np.ndarray, y: np.ndarray, rounds: int = 100) -> tuple[flo
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", landmarks: int = 16, max_texts: int = 20_000, min_texts: int = 5) -> ToxicityModel:
+          label_col: str = "toxic", max_texts: int = 20_000, min_texts: int = 5,
+          by_chance: float = 0.01) -> ToxicityModel:
     """Train on the texts of at most ``max_texts`` labels (1 toxic, 0 not), chosen by a hash of the id.
 
-    Landmarks are words that many toxic and hardly any other texts have, each
-    in ``min_texts`` toxic texts or more and at least a quarter as telling as
-    the best one.  Rows with a null id or label are left out.  With labels of
+    Landmarks are all words that toxic texts have over four times as often as others,
+    each in ``min_texts`` toxic texts or more, and in more of them than chance gives
+    to any of the words, so a rare insult counts once enough texts hold it.  Most
+    texts with a word like it, a share of ``REJECT`` at least, must be toxic too.  Rows with a null id or label are left out.  With labels of
     one class only, or no such words, every text gets the toxic share as its score.
     """
     @pandas_udf("array<binary>")
@@ -205,11 +207,25 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if n_toxic in (0, n):
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / max(1, n))
     share = F.sum("toxic") / n_toxic - 4 * F.sum(1 - F.col("toxic")) / (n - n_toxic)
-    best = (sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
-            .agg(share.alias("share"), F.sum("toxic").alias("toxic"))
-            .where((F.col("toxic") >= min_texts) & (F.col("share") > 0)).orderBy(F.desc("share"), "word").limit(landmarks).collect())
-    chosen = [bytes(row["word"]) for row in best if row["share"] >= best[0]["share"] / 4]
-
+    words = materialized(
+        sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word")
+        .agg(share.alias("share"), F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .where(F.col("toxic") + F.col("clean") >= min_texts), "labelled-words")
+    # Chernoff bound: the chance of so many toxic texts is at most exp(-surprise) for a word unrelated to the labels.
+    both = F.col("toxic") + F.col("clean")
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / both / F.lit(n_toxic / n))
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / F.lit(1 - n_toxic / n))).otherwise(0))
+    telling = (F.col("toxic") >= min_texts) & (F.col("share") > 0) & (surprise > float(np.log(max(1, words.count()) / by_chance)))
+    candidates = [bytes(row["word"]) for row in words.where(telling).orderBy(F.desc("share"), "word").collect()]
+
+    @pandas_udf("array<int>")
+    def resembled(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(x) for x in WordTable.of(candidates).features(texts)[:, :-1] > 0.5], dtype=object)
+
+    # A landmark stands for all words like it, so texts that hold any of these must be toxic often enough to be rejected.
+    sure = (sample.select("toxic", F.explode(resembled("text")).alias("k")).groupBy("k").agg(F.avg("toxic").alias("share"))
+            .where(F.col("share") >= REJECT).orderBy("k").collect()) if candidates else []
+    chosen = [candidates[row["k"]] for row in sure]
     if not chosen:
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / n)
 

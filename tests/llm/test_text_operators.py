@@ -158,6 +158,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert spark.range(1).select(one_class.score(F.lit("a"))).first()[0] == 0.0
 
 
+def test_rare_insults_are_found_beside_common_ones(spark):
+    # Made up for the test: invented insults in invented sentences, one of them ten times rarer.
+    insults = ["grumblewit"] * 10 + ["snorkelhead"]
+    rows = [(k, f"the boat number {k} sails {f'you {insults[k // 3 % 11]}' if k % 3 == 0 else 'for you'}", int(k % 3 == 0)) for k in range(396)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled.drop("toxic"), labelled.drop("text"))
+    assert sorted(model.landmarks) == [b"grumblewit", b"snorkelhead"]
+    tests = spark.createDataFrame([("a snorkelhead here",), ("a grumblewit here",), ("a boat here",)], "text string")
+    scores = [r[0] for r in tests.select(model.score(F.col("text"))).collect()]
+    assert min(scores[:2]) >= toxicity.REJECT > scores[2]
+
+
 def test_language_model_is_a_distribution_and_counts_are_exact(spark):
     texts = ["the cat sat on the mat", "The dog sat", None, "", "zebra " + "q" * 100, "the the the"] * 3
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
