@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundstar.llm import byte_bpe, chat, credentials, decontaminate, licenses, mixing_lm, simhash, toxicity, vectors, warc
+from soundstar.llm import (byte_bpe, chat, credentials, decontaminate, filter_audit, licenses, mixing_lm, neighbour_graphs,
+                           simhash, toxicity, turn_repair, vectors, warc)
 from soundstar.llm.storage import materialized
 from soundstar.plans.warehouse import scratch_root
 from soundstar.sources.tables import read_table
@@ -57,6 +58,33 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.similar_vectors(read_table(spark, folder, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth id, among all rows."""
+    embeddings = read_table(spark, folder, "embeddings")
+    index = materialized(neighbour_graphs.build_index(embeddings), "vector-graphs")
+    return neighbour_graphs.nearest_neighbours(index, embeddings.where("vec_id % 100 = 0"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in each order of applying them, by language."""
+    return filter_audit.filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def conversation_repairs(turns: DataFrame, listed: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and hash of the repaired turns for each ``conv_id`` of ``listed``.
+
+    A conversation without any turn left has no faults, no edits and the hash of an empty text.
+    """
+    report, repaired = turn_repair.repair_conversations(turns)
+    found = report.join(turn_repair.conversation_hashes(repaired), "conv_id", "left")
+    columns = listed.select("conv_id").distinct().join(found, "conv_id", "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return columns.select(
+        "conv_id", *(F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where licenses are named and which license notices its lines hold."""
     found = licenses.license_notices(read_table(spark, folder, "documents").select("doc_id", "text"))
