@@ -4,19 +4,18 @@ The landing area is a folder (any Hadoop URI) whose files are named by
 object key, e.g. ``log_data/2018/11/2018-11-05-events-003.json`` or
 ``song_data/A/B/C/TR....json``.  This module provides:
 
-* ``list_files``: the objects under a key prefix with size and modification
-  time, read from file metadata only;
-* ``split_lines`` and ``numbered_lines``: the lines of log files from the
-  splittable text source, raw bytes kept so invalid UTF-8 is detected per
-  line, with 1-based line numbers where a job reports them;
+* ``list_files``: the first objects under a key prefix with size and
+  modification time;
+* ``log_lines``: the numbered lines of log objects, raw bytes kept so invalid
+  UTF-8 is detected per line;
 * ``validate_log_lines``: the first rule each bad line breaks;
-* ``load_log_files``: the log files under a prefix mapped to the staging
+* ``load_log_files``: the log objects under a prefix mapped to the staging
   columns by the JSON path file, typed, keyed and appended, failing the whole
   load on any bad record;
 * ``load_song_files``: one song object per file, invalid UTF-8 replaced by
   ``^``, typed and appended.
 
-JSON is always parsed by Spark's own JSON reader, which keeps a number's text
+Staged rows are always parsed by Spark's own JSON file reader, which keeps a number's text
 exactly as written when the target column is text.
 """
 
@@ -24,21 +23,19 @@ from __future__ import annotations
 
 import codecs
 import json
-import re
 import sys
 import uuid
 from collections.abc import Iterator
-from fnmatch import fnmatch
 from itertools import islice
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from soundstar.functions.checks import guarded
 from soundstar.functions.text import ship_by_value
 from soundstar.plans.specs import STAGING_EVENTS, STAGING_SONGS, TableSpec
+from soundstar.sources.objects import list_objects, read_lines, read_objects
 
 INT_TEXT = r"^-?[0-9]+$"
 DIGITS = r"^[0-9]+$"
@@ -46,25 +43,6 @@ DIGITS = r"^[0-9]+$"
 
 # -- listing ------------------------------------------------------------------
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """binaryFile rows (path, modificationTime, length[, content]) under ``root/prefix*``.
-
-    A prefix that matches nothing gives an empty frame.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .load(f"{root.rstrip('/')}/{prefix}*"))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], BINARY_FILE_SCHEMA)
-
-
 def relative(path: Column, root: str) -> Column:
     """Object key of a file: its path below ``root``."""
     # Readers report fully qualified URIs (file:/...); keep what follows the root.
@@ -72,16 +50,6 @@ def relative(path: Column, root: str) -> Column:
     return F.when(start > 0, F.substr(path, start + len(root.rstrip("/")) + 1)).otherwise(path)
 
 
-def source_file() -> Column:
-    """Path of a text row's file, without the percent-encoding of the reader's metadata."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def literal_path(path: str) -> str:
-    """A path in which no character acts as a pattern."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
-
-
 def objects_in_order(spark: SparkSession, root: str, prefix: str) -> Iterator[tuple[str, int, int]]:
     """(key, size, modification time in milliseconds) of every object whose key starts with ``prefix``.
 
@@ -107,25 +75,12 @@ def objects_in_order(spark: SparkSession, root: str, prefix: str) -> Iterator[tu
         yield from walk("", base)
 
 
-def refuse_hidden(spark: SparkSession, root: str, prefix: str, name: str = "*") -> None:
-    """Stop with the names of objects under ``prefix`` that Spark's readers would silently pass over.
-
-    Those are objects with a name or folder that starts with ``_`` or ``.``.
-    Empty ones, such as success markers, hold no records and are fine.
-    """
-    hidden = (key for key, size, _ in objects_in_order(spark, root, prefix)
-              if size and any(part.startswith(("_", ".")) for part in key.split("/")) and fnmatch(key.split("/")[-1], name))
-    if first := list(islice(hidden, 5)):
-        raise ValueError(f"objects whose names start with _ or . can't be read; rename them: {', '.join(first)}")
-
-
 def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> DataFrame:
     """Objects whose key starts with ``prefix``: path, size and modification time.
 
     Only the first ``max_files`` keys in byte order are returned; 0 returns
-    no rows and a negative limit is an error.  Empty objects and names that
-    Spark's readers pass over (starting with ``_`` or ``.``) are listed too.
-    File contents are never read.
+    no rows and a negative limit is an error.  The driver lists folders until
+    it has enough keys and reads no contents.
     """
     if max_files < 0:
         raise ValueError("max_files must be 0 or more")
@@ -136,68 +91,9 @@ def list_files(spark: SparkSession, root: str, prefix: str, max_files: int) -> D
 
 # -- lines ------------------------------------------------------------------
 
-def split_lines(spark: SparkSession, root: str, prefix: str, name: str = "*") -> DataFrame:
-    """Lines of the files under ``prefix`` (key and raw text) from the splittable text source.
-
-    ``name`` is a pattern that the file names must match.
-
-    Large files are split across tasks; invalid UTF-8 stays in the raw text,
-    so it can still be detected.  Line numbers are not known here; loads
-    that only need to accept or reject every line use this reader.
-    """
-    from pyspark.errors import AnalysisException
-
-    refuse_hidden(spark, root, prefix, name)
-    try:
-        raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", name).text(f"{root.rstrip('/')}/{prefix}*"))
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], "path string, line_no int, line string")
-    line = F.col("value")
-    stripped = F.when(line.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
-    return raw.select(relative(source_file(), root).alias("path"),
-                      F.lit(None).cast("int").alias("line_no"), stripped.alias("line"))
-
-
-def numbered_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...] = (),
-                   keys: list[str] | None = None) -> DataFrame:
-    """Lines of files with their 1-based line numbers, read by the splittable text source.
-
-    A large file is split across tasks.  Each row knows its split (the
-    split's start offset) and its position inside the split (the row's
-    monotonically increasing id minus the split's first id, as rows of a
-    split are read in order within one task).  A running count over the
-    splits of each file, one row per split, turns that into a line number.
-    Invalid UTF-8 stays in the raw text.  With ``keys`` only those objects
-    are read.
-    """
-    from pyspark.errors import AnalysisException
-
-    base = root.rstrip("/")
-    # Given keys are read by one reader, whatever their number.
-    paths = [[literal_path(f"{base}/{k}") for k in keys]] if keys else [f"{base}/{p}*" for p in prefixes]
-    for prefix in () if keys else prefixes:
-        refuse_hidden(spark, root, prefix)
-    if keys == [] or not paths:
-        return spark.createDataFrame([], "path string, line_no int, line string")
-    frames = []
-    for p in paths:
-        try:
-            text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(p)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            continue
-        frames.append(text.select(source_file().alias("_file"),
-                                  F.col("_metadata.file_block_start").alias("_split"), "value"))
-    if not frames:
-        return spark.createDataFrame([], "path string, line_no int, line string")
-    raw = frames[0]
-    for f in frames[1:]:
-        raw = raw.unionByName(f)
-    return number_lines(raw, root)
+def log_lines(spark: SparkSession, root: str, prefixes: tuple[str, ...]) -> DataFrame:
+    """(path, line_no, line) for every line of the objects under ``prefixes``, whatever their names."""
+    return read_lines(list_objects(spark, root, *prefixes), root)
 
 
 def number_lines(raw: DataFrame, root: str) -> DataFrame:
@@ -239,16 +135,20 @@ def read_json_paths(spark: SparkSession, path: str) -> list[str]:
     return [json_key(p) for p in json.loads(text)["jsonpaths"]]
 
 
-def one_object(line: Column) -> Column:
-    """True when the text is exactly one JSON object, nothing before or after."""
-    wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
-    # Text that is not JSON at all gives NULL lengths; that is "not one object".
-    return F.coalesce((F.json_array_length(wrapped) == 2) & F.json_object_keys(line).isNotNull(),
-                      F.lit(False))
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false",
+               "allowNonNumericNumbers": "false"}
+
 
+def one_object(text: Column, keys: list[str]) -> Column:
+    """The texts of an object's ``keys``; NULL unless ``text`` is exactly one JSON object, nothing before or after.
 
-def _field(line: Column, key: str) -> Column:
-    return F.get_json_object(line, f"$['{key}']")
+    The strict parse reads the first value only, so the text must also fill
+    just one place of an array.
+    """
+    fields = T.StructType([T.StructField(k, T.StringType()) for k in (*dict.fromkeys(keys), "_bad")])
+    parsed = F.from_json(text, fields, STRICT_JSON)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(parsed["_bad"].isNull() & alone, parsed)
 
 
 def validate_log_lines(lines: DataFrame, keys: dict[str, str], strict: bool) -> DataFrame:
@@ -260,13 +160,11 @@ def validate_log_lines(lines: DataFrame, keys: dict[str, str], strict: bool) ->
     digits as delivered; otherwise outer spaces are allowed.
     """
     line = F.col("line")
-    ts = _field(line, keys["ts"])
-    sid = _field(line, keys["sessionId"])
-    uid = _field(line, keys["userId"])
-    status = _field(line, keys["status"])
+    names = {name: keys[name] for name in ("ts", "sessionId", "userId", "status")}
+    ts, sid, uid, status = (F.col("_object").getField(key) for key in names.values())
     uid_ok = uid.isNull() | (uid == "") | (uid if strict else F.trim(uid)).rlike(DIGITS)
     reason = (F.when(~F.is_valid_utf8(line), F.lit("invalid_utf8"))
-              .when(~one_object(line), F.lit("not_json"))
+              .when(F.col("_object").isNull(), F.lit("not_json"))
               .when(ts.isNull(), F.lit("missing_ts"))
               .when(~ts.rlike(INT_TEXT if strict else DIGITS)
                     | (~F.lit(strict) & (ts.try_cast("decimal(38,0)") < 10**12)), F.lit("bad_ts"))
@@ -276,7 +174,8 @@ def validate_log_lines(lines: DataFrame, keys: dict[str, str], strict: bool) ->
         reason = reason.when(status.isNotNull() & (status != "") & ~status.rlike(INT_TEXT),
                              F.lit("bad_status"))
     blank = F.trim(F.make_valid_utf8(line)) == ""
-    return lines.withColumn("blank", blank).withColumn("reason", F.when(~blank, reason))
+    return (lines.withColumn("blank", blank).withColumn("_object", one_object(line, list(names.values())))
+            .withColumn("reason", F.when(~blank, reason)).drop("_object"))
 
 
 def _log_keys(json_keys: list[str], spec: TableSpec = STAGING_EVENTS) -> dict[str, str]:
@@ -304,12 +203,10 @@ def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True)
     return raw.select(*out)
 
 
-def read_json_text(spark: SparkSession, paths: list[str] | str, keys: list[str],
-                   recursive: bool = False, name: str = "*") -> DataFrame:
+def read_json_text(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Spark's JSON reader with every field as text, failing on any malformed record."""
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
-    return (spark.read.schema(schema).option("mode", "FAILFAST").option("lineSep", "\n")
-            .option("recursiveFileLookup", str(recursive).lower()).option("pathGlobFilter", name).json(paths))
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("lineSep", "\n").json(path)
 
 
 def with_row_keys(df: DataFrame, key: str, start: int) -> DataFrame:
@@ -336,24 +233,41 @@ def stage_batch(wh, typed: DataFrame, batch: str, column: str = "batch_id", kind
                            f"SELECT {names} FROM _staged_batch")
 
 
-def load_log_files(spark: SparkSession, wh, root: str, prefix: str = "log_data/",
-                   json_paths: str = "log_json_path.json") -> int:
-    """Load the log files under ``prefix`` into staging_events; return rows appended.
+def write_checked(checked: DataFrame, column: str, scratch: str, what: str) -> None:
+    """Write ``column`` as text lines, or fail with the first bad records that ``checked`` gives a reason for.
+
+    The records are read once: the write itself counts the bad ones.
+    """
+    seen = Observation()
+    bad = F.when(F.col("reason").isNotNull(), F.concat_ws(" ", "path", "reason"))
+    watched = checked.observe(seen, F.count(bad).alias("bad"), F.min(bad).alias("first"), F.max(bad).alias("last"))
+    watched.select(column).write.text(scratch)
+    if seen.get["bad"]:
+        named = "; ".join(sorted({seen.get["first"], seen.get["last"]}))
+        raise ValueError(f"{what} load failed, {seen.get['bad']} bad records: {named}")
+
+
+def typed_log(spark: SparkSession, wh, root: str, objects: DataFrame, json_paths: str = "log_json_path.json") -> DataFrame:
+    """The lines of log ``objects`` as staging rows without keys; any bad record is an error.
 
     Every non-blank line must be one JSON object with valid UTF-8, integer
-    ``ts`` and ``sessionId`` and integer-or-digit ``userId`` and ``status``;
-    otherwise the load fails before anything is written.  Table statistics
-    are refreshed afterwards.
+    ``ts`` and ``sessionId`` and integer-or-digit ``userId`` and ``status``.
     """
     keys = read_json_paths(spark, f"{root.rstrip('/')}/{json_paths}")
     mapping = _log_keys(keys)
-    lines = validate_log_lines(split_lines(spark, root, prefix), mapping, strict=True)
-    bad = lines.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
-    if bad:
-        listed = "; ".join(f"{r['path']} {r['reason']}" for r in bad)
-        raise ValueError(f"staging_events load failed, bad records: {listed}")
-    raw = read_json_text(spark, f"{root.rstrip('/')}/{prefix}*", keys, recursive=True)
-    return append_events(wh, _typed_events(raw, mapping))
+    scratch = f"{wh.root}/_scratch/lines-{uuid.uuid4().hex[:12]}"
+    write_checked(validate_log_lines(read_lines(objects, root), mapping, strict=True), "line", scratch, "staging_events")
+    return _typed_events(read_json_text(spark, scratch, keys), mapping)
+
+
+def load_log_files(spark: SparkSession, wh, root: str, prefix: str = "log_data/",
+                   json_paths: str = "log_json_path.json") -> int:
+    """Load the log objects under ``prefix`` into staging_events; return rows appended.
+
+    A bad record (see ``typed_log``) fails the load before anything is
+    appended.  Table statistics are refreshed afterwards.
+    """
+    return append_events(wh, typed_log(spark, wh, root, list_objects(spark, root, prefix), json_paths))
 
 
 def append_events(wh, typed: DataFrame) -> int:
@@ -385,53 +299,41 @@ def repair_utf8(data: bytes) -> str:
 
 def _repair_files(batches):
     for pdf in batches:
-        texts = []
-        for content in pdf["content"]:
-            text = repair_utf8(bytes(content))
-            # Line breaks can only be white space between JSON tokens, so one
-            # object spread over several lines becomes one JSON Lines record.
-            texts.append(text.replace("\r", " ").replace("\n", " "))
-        yield pd.DataFrame({"path": pdf["path"], "text": texts})
+        # Line breaks can only be white space between JSON tokens, so one
+        # object spread over several lines becomes one JSON Lines record.
+        texts = [repair_utf8(content).replace("\r", " ").replace("\n", " ") for content in pdf["content"]]
+        yield pdf[["path", "modified"]].assign(text=texts)
 
 
 SONG_KEYS = [c.name for c in STAGING_SONGS.columns]
 
 
-def song_objects(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """One row per song file: key, modification time and its repaired one-line JSON text."""
+def song_objects(objects: DataFrame, root: str) -> DataFrame:
+    """One row per song object: key, modification time and its repaired one-line JSON text."""
     ship_by_value(sys.modules[__name__])
-    refuse_hidden(spark, root, prefix)
-    files = _files(spark, root, prefix).select("path", "modificationTime", "content")
-    repaired = files.select("path", "content").mapInPandas(_repair_files, "path string, text string")
-    return repaired.join(files.select("path", "modificationTime"), "path").select(
-        relative(F.col("path"), root).alias("path"), F.col("modificationTime").alias("modified"), "text")
-
-
-def _songs_scratch(spark: SparkSession, objects: DataFrame, scratch: str) -> DataFrame:
-    """Validate song objects, write them as JSON Lines and read them back as text fields."""
-    t = F.col("text")
-    checked = objects.withColumn(
-        "reason", F.when(~one_object(t), F.lit("not_json"))
-        .when(_field(t, "artist_id").isNull(), F.lit("missing_artist_id"))
-        .when(_field(t, "song_id").isNull(), F.lit("missing_song_id"))
-        .when(_field(t, "duration").isNotNull() & _field(t, "duration").try_cast("double").isNull(),
-              F.lit("bad_duration"))
-        .when(_field(t, "num_songs").isNotNull() & ~_field(t, "num_songs").rlike(INT_TEXT),
-              F.lit("bad_num_songs"))
-        .when(_field(t, "year").isNotNull() & ~_field(t, "year").rlike(INT_TEXT), F.lit("bad_year")))
-    bad = checked.where(F.col("reason").isNotNull()).select("path", "reason").limit(5).collect()
-    if bad:
-        listed = "; ".join(f"{r['path']} {r['reason']}" for r in bad)
-        raise ValueError(f"staging_songs load failed, bad records: {listed}")
-    # Wrap each object with its file key and write JSON Lines to a scratch
-    # folder, so Spark's JSON reader (which keeps numbers as written) parses it.
-    key = F.regexp_extract(F.to_json(F.array("path")), r"^\[(.*)\]$", 1)
-    tagged = checked.select(F.concat(F.lit('{"p":'), key, F.lit(',"o":'), t, F.lit("}")).alias("value"))
-    tagged.write.mode("error").text(scratch)
-    fields = T.StructType([T.StructField(k, T.StringType()) for k in SONG_KEYS])
-    schema = T.StructType([T.StructField("p", T.StringType()), T.StructField("o", fields)])
-    raw = spark.read.schema(schema).option("mode", "FAILFAST").json(scratch)
-    return raw.select(F.col("p").alias("__path"), "o.*")
+    return read_objects(objects, root).mapInPandas(_repair_files, "path string, modified timestamp, text string")
+
+
+def raw_songs(spark: SparkSession, wh, root: str, objects: DataFrame) -> DataFrame:
+    """The song ``objects`` as text fields, with their key (``path``) and ``modified``; any bad object is an error."""
+    scratch = f"{wh.root}/_scratch/songs-{uuid.uuid4().hex[:12]}"
+    texts = song_objects(objects, root).withColumn("o", one_object(F.col("text"), SONG_KEYS))
+    o = F.col("o")
+    integer = {k: o[k].isNotNull() & ~o[k].rlike(INT_TEXT) for k in ("num_songs", "year")}
+    checked = texts.withColumn(
+        "reason", F.when(o.isNull(), "not_json").when(o["artist_id"].isNull(), "missing_artist_id")
+        .when(o["song_id"].isNull(), "missing_song_id")
+        .when(o["duration"].isNotNull() & o["duration"].try_cast("double").isNull(), "bad_duration")
+        .when(integer["num_songs"], "bad_num_songs").when(integer["year"], "bad_year"))
+    # Each object is wrapped with its key and written as a line, so that Spark's JSON
+    # reader, which keeps numbers as written, parses it.
+    source = F.to_json(F.struct("path", F.unix_micros("modified").alias("modified")))
+    line = F.concat(F.lit('{"source":'), source, F.lit(',"song":'), "text", F.lit("}"))
+    write_checked(checked.withColumn("value", line), "value", scratch, "staging_songs")
+    fields = ", ".join(f"{k} string" for k in SONG_KEYS)
+    raw = (spark.read.schema(f"source struct<path: string, modified: bigint>, song struct<{fields}>")
+           .option("mode", "FAILFAST").json(scratch))
+    return raw.select("source.path", F.timestamp_micros("source.modified").alias("modified"), "song.*")
 
 
 def typed_songs(raw: DataFrame) -> DataFrame:
@@ -447,20 +349,11 @@ def typed_songs(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-def load_song_files(spark: SparkSession, wh, root: str, prefix: str = "song_data/",
-                    scratch: str | None = None) -> int:
+def load_song_files(spark: SparkSession, wh, root: str, prefix: str = "song_data/") -> int:
     """Load one song object per file under ``prefix`` into staging_songs; return rows appended."""
-    scratch = scratch or f"{wh.root}/_scratch/songs-{uuid.uuid4().hex[:12]}"
-    raw = _songs_scratch(spark, song_objects(spark, root, prefix), scratch)
+    songs = typed_songs(raw_songs(spark, wh, root, list_objects(spark, root, prefix)))
     wh.create(STAGING_SONGS)
     before = wh.row_count("staging_songs")
-    wh.append(STAGING_SONGS, typed_songs(raw))
+    wh.append(STAGING_SONGS, songs)
     wh.analyze("staging_songs")
     return wh.row_count("staging_songs") - before
-
-
-def song_records_from_files(spark: SparkSession, root: str, prefix: str, scratch: str) -> DataFrame:
-    """Song files as typed records with their key and modification time (durations kept exact)."""
-    objects = song_objects(spark, root, prefix)
-    raw = _songs_scratch(spark, objects, scratch)
-    return raw.join(objects.select(F.col("path").alias("__path"), "modified"), "__path")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from soundstar.plans import loads
 from soundstar.plans.warehouse import Warehouse
 from soundstar.sources import landing
+from soundstar.sources.objects import list_objects, read_lines
 
 PATHS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length", "level",
          "location", "method", "page", "registration", "sessionId", "song", "status", "ts",
@@ -57,6 +58,8 @@ def test_log_load_keeps_number_text_and_types(spark, tmp_root):
     b'{"sessionId": 1, "userId": "abc", "ts": 1541106106796}',
     b'{"sessionId": 1}',
     GOOD[:40],
+    b"{'ts':1541000000001,'sessionId':4}",
+    GOOD.replace(b"Alpha", b"Al\tpha"),
 ])
 def test_log_load_fails_without_rows(spark, tmp_root, bad):
     root = tmp_root + "/land"
@@ -100,6 +103,8 @@ def test_quarantine_reasons(spark, tmp_root):
         b"",
         b"\xfe" + GOOD[1:],
         GOOD + GOOD,
+        b"{'ts':1541000000001,'sessionId':4}",
+        GOOD.replace(b"Alpha", b"Al\tpha"),
         b'{"sessionId": 1, "userId": "7"}',
         b'{"sessionId": 1, "ts": 1541106106, "userId": "7"}',
         b'{"ts": 1541106106796, "userId": "7"}',
@@ -110,8 +115,8 @@ def test_quarantine_reasons(spark, tmp_root):
     wh = Warehouse(spark, tmp_root + "/wh", db="quarantine_t")
     q = loads.quarantine_log(spark, wh, root)
     got = sorted((r["line_no"], r["reason"]) for r in q.collect())
-    assert got == [(3, "invalid_utf8"), (4, "not_json"), (5, "missing_ts"), (6, "bad_ts"),
-                   (7, "missing_session"), (8, "bad_user_id")]
+    assert got == [(3, "invalid_utf8"), (4, "not_json"), (5, "not_json"), (6, "not_json"), (7, "missing_ts"),
+                   (8, "bad_ts"), (9, "missing_session"), (10, "bad_user_id")]
     staged = sorted(r["userId"] for r in wh.table("staging_events").collect())
     assert staged == [7, 7]
 
@@ -138,15 +143,20 @@ def test_list_files_shows_empty_and_hidden_objects_in_byte_order(spark, tmp_root
     assert landing.list_files(spark, tmp_root + "/nowhere", "d/", 10).count() == 0
 
 
-@pytest.mark.parametrize("key", ["log_data/_part/a.json", "log_data/.a.json"])
-def test_loads_name_objects_that_readers_pass_over(spark, tmp_root, key):
+def test_loads_read_every_object_whatever_its_name(spark, tmp_root):
     root = tmp_root + "/land"
+    _path_file(root)
+    keys = ["log_data/_part/a.json", "log_data/.a.json", "log_data/2018/11/_x/y z.json", "log_data/b=1/c.json", "log_data.json"]
+    for key in keys:
+        _write(root, key, GOOD + b"\n")
     _write(root, "log_data/_SUCCESS", b"")
-    landing.refuse_hidden(spark, root, "log_data/")
-    _write(root, key, b"{}")
-    for read in (landing.split_lines, lambda *a: landing.numbered_lines(a[0], a[1], (a[2],)), landing.song_objects):
-        with pytest.raises(ValueError, match=key.split("/")[-1]):
-            read(spark, root, "log_data/")
+    _write(root, "_songs/.x/1.json", b'{"artist_id": "AR1", "song_id": "SO1"}')
+    wh = Warehouse(spark, tmp_root + "/wh", db="any_name")
+    assert landing.load_log_files(spark, wh, root, "log_data/") == 4
+    assert landing.load_log_files(spark, wh, root, "log_data") == 5
+    assert landing.load_log_files(spark, wh, root, "log_data/2018/11/_") == 1
+    assert landing.load_log_files(spark, wh, root, "nowhere/") == 0
+    assert landing.load_song_files(spark, wh, root, "_so") == 1
 
 
 def test_incremental_loads_each_file_once(spark, tmp_root):
@@ -228,20 +238,15 @@ def test_untypable_values_do_not_stop_a_quarantining_load(spark, tmp_root):
     assert sorted((r["userId"] or 0, r["status"]) for r in rows) == [(0, None), (7, None), (8, None)]
 
 
-def test_line_numbers_survive_file_splits(spark, tmp_root):
+def test_line_numbers_when_a_file_is_read_in_ranges(spark, tmp_root):
     # Made-up lines, some with invalid bytes, blank lines and CRLF endings.
     lines = [(b"line %d " % i) + (b"\xff" if i % 7 == 0 else b"") + b"x" * (i % 13) for i in range(1, 400)]
     lines[10] = b""
     body = b"\n".join(line + (b"\r" if i % 5 == 0 else b"") for i, line in enumerate(lines)) + b"\n"
     root = tmp_root + "/land"
     _write(root, "log_inbox/big.jsonl", body)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    try:
-        got = {r["line_no"]: r["line"] for r in landing.numbered_lines(spark, root, ("log_inbox/",)).collect()}
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
+    objects = list_objects(spark, root, "log_inbox/")
+    got = {r["line_no"]: r["line"] for r in read_lines(objects, root, range_bytes=100).collect()}
     assert sorted(got) == list(range(1, len(lines) + 1))
     for i, line in enumerate(lines, start=1):
         assert got[i] == line.decode("utf-8", errors="replace")
