@@ -205,6 +205,40 @@ def staging_from_tables(events: DataFrame, songs: DataFrame) -> tuple[DataFrame,
     return ev, so
 
 
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset a filled warehouse; later sessions that know only its place find empty tables and fill them again."""
+    from soundstar.plans.specs import ALL_TABLES
+
+    def fill(wh: Warehouse) -> None:
+        events, songs = staging_from_tables(*_inputs(spark, folder))
+        wh.append(STAGING_EVENTS, events)
+        wh.append(STAGING_SONGS, songs)
+        pipeline.build_star(wh, *_inputs(spark, folder))
+
+    wh = new_warehouse(spark, "reset")
+    fill(wh)
+    counts = [[wh.row_count(t.name) for t in ALL_TABLES]]
+    wh.reset()
+    for visit in ("found", "refilled"):
+        later = Warehouse(spark, wh.root, db=f"{wh.db}_{visit}")
+        counts.append([later.row_count(t.name) for t in ALL_TABLES])
+        if visit == "found":
+            fill(later)
+    rows = zip((t.name for t in ALL_TABLES), *counts)
+    return pipeline.counts_frame(spark, list(rows), ["table_name", "rows_before", "rows_after_reset", "rows_after_refill"])
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase everyone who cancelled from the staged log, the fact and the users; counts per user."""
+    from soundstar.plans import erase, refresh
+
+    events, songs = _inputs(spark, folder)
+    wh = new_warehouse(spark, "erase")
+    wh.reset(batched=True)
+    refresh.refresh_star(wh, *staging_from_tables(events, songs), "delivered")
+    return erase.erase_users(wh, erase.cancelled_users(events))
+
+
 def write_star_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write staging and star tables bucketed by their layout keys and sorted by their sort keys."""
     from soundstar.plans.specs import ALL_TABLES

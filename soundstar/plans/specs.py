@@ -33,7 +33,9 @@ class TableSpec:
         return [c.name for c in self.columns]
 
     def ddl_columns(self) -> str:
-        return ", ".join(f"`{c.name}` {c.type}" for c in self.columns)
+        """Columns as declared: with NOT NULL rules and text limits."""
+        return ", ".join(f"`{c.name}` {f'varchar({c.max_length})' if c.max_length else c.type}"
+                         f"{'' if c.nullable else ' NOT NULL'}" for c in self.columns)
 
     def column(self, name: str) -> Column:
         for c in self.columns:
