@@ -281,6 +281,18 @@ def dedupe_listen_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(out)
 
 
+def users_level_history(spark: SparkSession, folder: str, batch_rows: int = 1 << 28) -> DataFrame:
+    """Subscription levels as validity intervals, merged batch by batch in arrival order into a history table."""
+    from soundstar.plans.level_history import HISTORY, merge_levels
+
+    log = tables.listen_log_in_arrival_order(spark, folder).withColumn("_batch", F.floor(F.col("_row") / batch_rows))
+    wh = new_warehouse(spark, "levels")
+    for row in log.select("_file", "_batch").distinct().orderBy("_file", "_batch").collect():
+        part = log.where((F.col("_file") == row["_file"]) & (F.col("_batch") == row["_batch"]))
+        merge_levels(wh, part, f"{row['_file'].rsplit('/', 1)[-1]}-{row['_batch']}")
+    return wh.table(HISTORY.name)
+
+
 def upsert_users_dimension(spark: SparkSession, folder: str, batch_rows: int = 1 << 20
                            ) -> DataFrame:
     """Merge the log, in arrival order and in batches, into a one-row-per-user table.

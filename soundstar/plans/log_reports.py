@@ -127,9 +127,9 @@ def level_run_starts(log: DataFrame) -> DataFrame:
     return prev.where(F.col("prev").isNull() | (F.col("prev.level") != F.col("level")))
 
 
-def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscription level history per user as validity intervals (type-2 dimension)."""
-    starts = _level_runs(spark, folder)
+def level_intervals(log: DataFrame) -> DataFrame:
+    """Subscription levels of ``log`` (userId, ts, level) as validity intervals per user."""
+    starts = level_run_starts(log)
     runs = starts.withColumn("_b", hour_bucket("ts"))
     chained = previous_row(runs, ["userId"], "_b", ["ts", "level"], ["ts", "level"], out="prev_run")
     # Each run closes its predecessor: the predecessor's valid_to is this run's start.
