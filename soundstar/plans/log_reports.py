@@ -346,6 +346,51 @@ def peak_concurrent_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- play sequences -----------------------------------------------------------
 
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who play in several sessions at once: most sessions, total time with two or more, and first instant.
+
+    Plays are cut at hours, so a busy account is spread over many tasks.  A
+    session counts once however many of its plays overlap.
+    """
+    length = F.col("length")
+    plays = _log(spark, folder).where(is_play() & has_user() & (length > 0) & (length < float("inf")))
+    pieces = _hour_pieces(plays.select("userId", "sessionId", F.col("ts").alias("s"),
+                                       (F.col("ts") + F.floor(length * 1000 + 0.5)).alias("e")))
+    ends = F.explode(F.array(F.struct(F.col("cs").alias("t"), F.lit(1).alias("d")), F.struct(F.col("ce").alias("t"), F.lit(-1).alias("d"))))
+
+    def covered(changes: DataFrame, *key: str) -> DataFrame:
+        """What covers each instant where something starts or ends, with the cover before."""
+        sums = changes.groupBy(*key, "t").agg(F.sum("d").alias("d"))
+        return sums.withColumn("n", F.sum("d").over(Window.partitionBy(*key).orderBy("t"))).withColumn("before", F.col("n") - F.col("d"))
+
+    sessions = (covered(pieces.select("userId", "h", "sessionId", ends.alias("x")).select("userId", "h", "sessionId", "x.*"),
+                        "userId", "h", "sessionId")
+                .withColumn("d", F.least("n", F.lit(1)) - F.least("before", F.lit(1))))
+    next_at = F.lead("t").over(Window.partitionBy("userId", "h").orderBy("t"))
+    shared = covered(sessions, "userId", "h").withColumn("until", next_at).where("n >= 2 AND until > t")
+    return shared.groupBy(F.col("userId").alias("user_id")).agg(
+        F.max("n").alias("max_sessions"), (F.sum(F.col("until") - F.col("t")) / 1000).alias("shared_seconds"),
+        epoch_ms_to_instant(F.min("t")).alias("first_shared_at"))
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of a user's first advert: how many later opened the upgrade page and submitted the upgrade.
+
+    A step is the user's first such page not before the previous step.
+    """
+    steps = _log(spark, folder).where(has_user() & F.col("page").isin("Advert", "Upgrade", "Submit Upgrade")).select(
+        "userId", "page", "ts")
+    users = steps.where("page = 'Advert'").groupBy("userId").agg(F.min("ts").alias("advert"))
+    for page, before, name in (("Upgrade", "advert", "upgrade"), ("Submit Upgrade", "upgrade", "submit")):
+        reached = (steps.where(F.col("page") == page).join(users, "userId").where(F.col("ts") >= F.col(before))
+                   .groupBy("userId").agg(F.min("ts").alias(name)))
+        users = users.join(reached, "userId", "left")
+    return users.groupBy(week_start(epoch_ms_to_instant("advert")).alias("week_start")).agg(
+        F.count("advert").alias("saw_advert"), F.count("upgrade").alias("opened_upgrade"),
+        F.count("submit").alias("submitted_upgrade"),
+        F.avg((F.col("submit") - F.col("advert")) / 86_400_000).alias("mean_days_to_submit"))
+
+
 def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How often one track directly follows another within a listening session."""
     p = (_distinct_log_by(spark, folder, ["userId", "sessionId"], is_play() & has_user())
@@ -873,6 +918,28 @@ SELECT make_timestamp(hr * 3600000 * 1000) AS hour_start, max(plays) AS peak_pla
 FROM cov GROUP BY hr
 """
 
+SHARED_ACCOUNTS_SQL = """
+WITH v AS (SELECT userId, sessionId, ts AS s, ts + CAST(floor(length * 1000 + 0.5) AS BIGINT) AS e FROM listen_log
+           WHERE page = 'NextSong' AND userId <> '' AND length > 0 AND isfinite(length)),
+c AS (SELECT userId, s AS t FROM v UNION SELECT userId, e FROM v),
+g AS (SELECT userId, t, lead(t) OVER (PARTITION BY userId ORDER BY t) AS until FROM c),
+n AS (SELECT g.userId, t, until, count(DISTINCT sessionId) AS sessions
+      FROM g JOIN v ON g.userId = v.userId AND v.s <= t AND t < v.e GROUP BY ALL)
+SELECT userId AS user_id, max(sessions) AS max_sessions, CAST(sum(until - t) AS DOUBLE) / 1000 AS shared_seconds,
+       make_timestamp(min(t) * 1000) AS first_shared_at
+FROM n WHERE sessions >= 2 GROUP BY 1
+"""
+
+UPGRADE_FUNNEL_SQL = """
+WITH l AS (SELECT userId, page, ts FROM listen_log WHERE userId <> ''),
+a AS (SELECT userId, min(ts) AS advert FROM l WHERE page = 'Advert' GROUP BY 1),
+u AS (SELECT userId, advert, (SELECT min(ts) FROM l WHERE l.userId = a.userId AND page = 'Upgrade' AND ts >= advert) AS upgrade FROM a),
+s AS (SELECT *, (SELECT min(ts) FROM l WHERE l.userId = u.userId AND page = 'Submit Upgrade' AND ts >= upgrade) AS submit FROM u)
+SELECT CAST(date_trunc('week', make_timestamp(advert * 1000)) AS DATE) AS week_start, count(*) AS saw_advert,
+       count(upgrade) AS opened_upgrade, count(submit) AS submitted_upgrade, avg((submit - advert) / 86400000) AS mean_days_to_submit
+FROM s GROUP BY 1
+"""
+
 SKIP_RATE_BY_SONG_SQL = """
 WITH d AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND userId <> ''),
 n AS (SELECT artist, song, ts,

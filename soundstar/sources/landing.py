@@ -185,7 +185,7 @@ def _log_keys(json_keys: list[str], spec: TableSpec = STAGING_EVENTS) -> dict[st
     return dict(zip(cols, json_keys))
 
 
-def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True) -> DataFrame:
+def event_columns(mapping: dict[str, str], strict: bool) -> list[Column]:
     """Staging columns from JSON fields read as text: integers cast, empty text NULL.
 
     A value that doesn't fit its column stops a ``strict`` load and becomes
@@ -200,7 +200,11 @@ def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True)
             v = F.nullif(F.trim(v), F.lit(""))
             v = v.cast(c.type) if strict else v.try_cast(c.type)
         out.append(v.alias(c.name))
-    return raw.select(*out)
+    return out
+
+
+def _typed_events(raw: DataFrame, mapping: dict[str, str], strict: bool = True) -> DataFrame:
+    return raw.select(*event_columns(mapping, strict))
 
 
 def read_json_text(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -325,15 +329,22 @@ def raw_songs(spark: SparkSession, wh, root: str, objects: DataFrame) -> DataFra
         .when(o["song_id"].isNull(), "missing_song_id")
         .when(o["duration"].isNotNull() & o["duration"].try_cast("double").isNull(), "bad_duration")
         .when(integer["num_songs"], "bad_num_songs").when(integer["year"], "bad_year"))
-    # Each object is wrapped with its key and written as a line, so that Spark's JSON
-    # reader, which keeps numbers as written, parses it.
-    source = F.to_json(F.struct("path", F.unix_micros("modified").alias("modified")))
-    line = F.concat(F.lit('{"source":'), source, F.lit(',"song":'), "text", F.lit("}"))
-    write_checked(checked.withColumn("value", line), "value", scratch, "staging_songs")
-    fields = ", ".join(f"{k} string" for k in SONG_KEYS)
-    raw = (spark.read.schema(f"source struct<path: string, modified: bigint>, song struct<{fields}>")
-           .option("mode", "FAILFAST").json(scratch))
-    return raw.select("source.path", F.timestamp_micros("source.modified").alias("modified"), "song.*")
+    write_checked(checked.withColumn("value", with_source(F.struct("path", F.unix_micros("modified").alias("modified")), F.col("text"))),
+                  "value", scratch, "staging_songs")
+    raw = read_with_source(spark, scratch, "path string, modified bigint", SONG_KEYS)
+    return raw.withColumn("modified", F.timestamp_micros("modified"))
+
+
+def with_source(source: Column, text: Column) -> Column:
+    """A JSON line that holds a record's text as it is, and where it comes from."""
+    return F.concat(F.lit('{"source":'), F.to_json(source), F.lit(',"record":'), F.coalesce(text, F.lit("null")), F.lit("}"))
+
+
+def read_with_source(spark: SparkSession, path: str, source: str, keys: list[str]) -> DataFrame:
+    """The lines of ``with_source``: fields of the source, and the record's ``keys`` as text, numbers as written."""
+    record = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
+    schema = T.StructType([T.StructField("source", T.StructType.fromDDL(source)), T.StructField("record", record)])
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("lineSep", "\n").json(path).select("source.*", "record.*")
 
 
 def typed_songs(raw: DataFrame) -> DataFrame:

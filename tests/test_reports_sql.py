@@ -13,11 +13,11 @@ import os
 import duckdb
 import pytest
 
-from soundstar.plans import fact_reports, log_reports
+from soundstar.plans import fact_reports, jobs, log_reports
 
-MODULES = [fact_reports, log_reports]
-CASES = [(m, name) for m in MODULES for name in dir(m)
-         if callable(getattr(m, name)) and hasattr(m, name.upper() + "_SQL")]
+SQL = {**vars(fact_reports), **vars(log_reports)}
+CASES = [(m, name) for m in (fact_reports, log_reports) for name in dir(m)
+         if callable(getattr(m, name)) and name.upper() + "_SQL" in SQL] + [(jobs, "users_level_history")]
 
 
 def _key(v):
@@ -50,7 +50,7 @@ def _duck(folder):
 def test_report_equals_reference_sql(spark, data_dir, tables, module, name):
     folder = os.path.join(data_dir, tables)
     got = getattr(module, name)(spark, folder)
-    rel = _duck(folder).sql(getattr(module, name.upper() + "_SQL"))
+    rel = _duck(folder).sql(SQL[name.upper() + "_SQL"])
     assert [c.lower() for c in got.columns] == [c.lower() for c in rel.columns]
     a = sorted((tuple(r) for r in got.collect()), key=lambda r: [_key(x) for x in r])
     b = sorted((tuple(r) for r in rel.fetchall()), key=lambda r: [_key(x) for x in r])
