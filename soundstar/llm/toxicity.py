@@ -12,6 +12,7 @@ curve, gives the score.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,7 @@ LONGEST = 24
 FLOOR, FULL = 0.55, 0.7
 FOLD = bytes(range(256)).lower()
 MARKS = string.punctuation.encode()
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 #: Codes 1 to 26 for letters, 27 for digits, and four for all other bytes.
 LETTERS = np.array([0] + [b - 96 if chr(b) in string.ascii_lowercase else 27 if chr(b) in string.digits else 28 + b % 4
                           for b in range(1, 256)], np.int32)
@@ -80,19 +81,23 @@ def norms(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.sqrt((np.where(ends, sums - before, 0) ** 2).sum(1))
 
 
-def likeness(words: list[bytes], landmarks: list[bytes], block: int = 2048) -> np.ndarray:
-    """Normalised kernel, 0 to 1, of words (rows) with landmarks (columns)."""
+def landmark_table(landmarks: list[bytes]) -> np.ndarray:
+    """Normalised weight of every subsequence (rows) in each landmark (columns)."""
     found, weights = subsequences(landmarks)
     table = np.zeros((1 << 15, len(landmarks)), np.float32)
     np.add.at(table, (found, np.arange(len(landmarks))[:, None]), weights)
     table[0] = 0
-    table /= np.maximum(norms(found, weights), 1e-9)
-    out = np.zeros((len(words), len(landmarks)), np.float32)
+    return table / np.maximum(norms(found, weights), 1e-9)
+
+
+def likeness(words: list[bytes], table: np.ndarray, block: int = 2048) -> np.ndarray:
+    """Normalised kernel, 0 to 1, of words (rows) with the landmarks of a table (columns)."""
+    out = np.zeros((len(words), table.shape[1]), np.float32)
     by_length = sorted(range(len(words)), key=lambda k: len(words[k]))
     for at in range(0, len(words), block):
         rows = by_length[at:at + block]
         found, weights = subsequences([words[k] for k in rows])
-        raw = np.zeros((len(rows), len(landmarks)), np.float32)
+        raw = np.zeros((len(rows), table.shape[1]), np.float32)
         for column, weight in zip(found.T, weights):
             raw += weight * table[column]
         # Repeated subsequences only add to a norm, so this bound settles most words.
@@ -104,26 +109,20 @@ def likeness(words: list[bytes], landmarks: list[bytes], block: int = 2048) -> n
 
 
 class WordTable:
-    """What a Python worker knows about words: those like a landmark, and those like none."""
-
-    known: dict[tuple, WordTable] = {}
+    """What a task knows about the words it met: those like a landmark, and those like none."""
 
     def __init__(self, landmarks: list[bytes]):
-        self.landmarks, self.like, self.unlike = landmarks, {}, set()
-
-    @classmethod
-    def of(cls, landmarks: list[bytes]) -> WordTable:
-        return cls.known.setdefault(tuple(landmarks), cls(landmarks))
+        self.table, self.like, self.unlike = landmark_table(landmarks), {}, set()
 
     def features(self, texts: pd.Series) -> np.ndarray:
         """Likeness of a text's closest word to each landmark, and to any: 0 at ``FLOOR``, 1 from ``FULL`` on."""
-        if len(self.like) + len(self.unlike) > REMEMBERED:
-            self.like, self.unlike = {}, set()
-        out = np.full((len(texts), len(self.landmarks)), FLOOR, np.float32)
+        out = np.full((len(texts), self.table.shape[1]), FLOOR, np.float32)
         for at in range(0, len(texts), 200):
+            if len(self.like) + len(self.unlike) > REMEMBERED:
+                self.like, self.unlike = {}, set()
             rows = [words_of(t) - self.unlike for t in texts.iloc[at:at + 200]]
             if new := sorted(set().union(*rows) - self.like.keys()):
-                values = likeness(new, self.landmarks)
+                values = likeness(new, self.table)
                 close = (values > FLOOR).any(1)
                 self.like.update((w, v) for w, v, c in zip(new, values, close) if c)
                 self.unlike.update(w for w, c in zip(new, close) if not c)
@@ -148,11 +147,13 @@ class ToxicityModel:
         landmarks, weights, bias, base = self.landmarks, self.weights, self.bias, self.base
 
         @pandas_udf("double")
-        def toxicity(texts: pd.Series) -> pd.Series:
-            if not landmarks:
-                return pd.Series([base] * len(texts), dtype="float64")
-            margin = WordTable.of(landmarks).features(texts).astype(np.float64) @ weights + bias
-            return pd.Series(1 / (1 + np.exp(-margin)))
+        def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            known = WordTable(landmarks) if landmarks else None
+            for texts in batches:
+                if known is None:
+                    yield pd.Series([base] * len(texts), dtype="float64")
+                else:
+                    yield pd.Series(1 / (1 + np.exp(-known.features(texts).astype(np.float64) @ weights - bias)))
 
         return toxicity(text.cast("binary"))
 
@@ -219,8 +220,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     candidates = [bytes(row["word"]) for row in words.where(telling).orderBy(F.desc("share"), "word").collect()]
 
     @pandas_udf("array<int>")
-    def resembled(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.flatnonzero(x) for x in WordTable.of(candidates).features(texts)[:, :-1] > 0.5], dtype=object)
+    def resembled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordTable(candidates)
+        for texts in batches:
+            yield pd.Series([np.flatnonzero(x) for x in known.features(texts)[:, :-1] > 0.5], dtype=object)
 
     # A landmark stands for all words like it, so texts that hold any of these must be toxic often enough to be rejected.
     sure = (sample.select("toxic", F.explode(resembled("text")).alias("k")).groupBy("k").agg(F.avg("toxic").alias("share"))
@@ -230,12 +233,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / n)
 
     @pandas_udf("array<float>")
-    def features(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(WordTable.of(chosen).features(texts)), dtype=object)
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = WordTable(chosen)
+        for texts in batches:
+            yield pd.Series(list(known.features(texts)), dtype=object)
 
     rows = sample.select("toxic", features("text").alias("x")).toPandas()
     raw, y = np.stack(rows["x"]).astype(np.float64), np.where(rows["toxic"] > 0, 1, -1)
-    values, vectors = np.linalg.eigh(likeness(chosen, chosen).astype(np.float64))
+    values, vectors = np.linalg.eigh(likeness(chosen, landmark_table(chosen)).astype(np.float64))
     whiten = np.eye(len(chosen) + 1)
     whiten[:-1, :-1] = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
     w, b = fit_svm(raw @ whiten, y)
