@@ -84,3 +84,17 @@ class BytePairCodec:
             return pd.Series([b"" if r is None else shared.value.decode(r) for r in rows], dtype=object)
 
         return bpe_decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` as ``encode`` gives them and the bytes ``decoded`` from them, by one worker.
+
+        The ids don't return to Python to be decoded, so no second worker is held for a text.
+        """
+        shared = self.shared
+
+        @pandas_udf("ids array<int>, decoded binary")
+        def bpe_round_trip(texts: pd.Series) -> pd.DataFrame:
+            ids = [shared.value.encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": ids, "decoded": map(shared.value.decode, ids)})
+
+        return bpe_round_trip(text)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from soundstar.llm import (byte_bpe, chat, credentials, decontaminate, filter_audit, licenses, mixing_lm, neighbour_graphs,
                            simhash, toxicity, turn_repair, vectors, warc)
-from soundstar.llm.storage import materialized
+from soundstar.llm.storage import materialized, short_batches
 from soundstar.plans.warehouse import scratch_root
 from soundstar.sources.tables import read_table
 
@@ -40,11 +40,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
+    short_batches(spark)
     codec = byte_bpe.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    encoded = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = read_table(spark, folder, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("bpe"))
+    return coded.select(
+        "doc_id", F.size("bpe.ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("bpe.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"))
 
 
 def chat_format_round_trip(turns: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_toxicity(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents, but for the third whose ids are held out."""
+    short_batches(spark)
     return toxicity.train(read_table(spark, folder, "documents"),
                           read_table(spark, folder, "labels").where(~held_out(3, 1)))
 
@@ -141,32 +143,61 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
                          "base_score", "score")
 
 
+def put_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the ``used`` columns, and the others in a struct where their names can't meet an operator's own."""
+    others = [F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(docs.columns) if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("none"), *others).alias("others"))
+
+
+def put_back(rows: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The columns of a table that was ``put_aside``, in their order."""
+    return rows.select(*(F.col(c) if c in used else F.col(f"others.c{k}").alias(c) for k, c in enumerate(columns)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the texts that the toxicity model rejects."""
+    """``docs`` without the texts that the toxicity model rejects.
+
+    Null and empty texts have no insults and stay.  Repeated rows are judged alike.
+    """
     return docs.where(train_toxicity(spark, folder).score(F.col("text")) < toxicity.REJECT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    return simhash.keep_one_per_group(docs)
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Texts without words form one group.  Any further columns stay as they are.
+    """
+    used = ("doc_id", "text")
+    return put_back(simhash.keep_one_per_group(put_aside(docs, *used)), docs.columns, *used)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the texts that hold a passage of a benchmark item."""
-    marked = decontaminate.mark_benchmark_passages(docs, read_table(spark, folder, "benchmark"), out="_hits")
-    return marked.where("_hits.n_hit = 0").select(docs.columns)
+    """``docs`` without the texts that hold a passage of a benchmark item.
+
+    Null and empty texts hold none.  Any further columns stay as they are.
+    """
+    marked = decontaminate.mark_benchmark_passages(put_aside(docs, "text"), read_table(spark, folder, "benchmark"))
+    return put_back(marked.where("hits.n_hit = 0"), docs.columns, "text")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with live-looking secrets masked; widely copied examples stay."""
-    found = credentials.secret_spans(docs, out="_secrets")
-    live = F.filter("_secrets", lambda s: s["live"])
-    masked = found.withColumn("text", F.when(F.size(live) > 0, credentials.mask_spans(F.col("text"), live)).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.when(F.size(live) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-                             ).select(docs.columns)
+    """``docs`` with live-looking secrets masked; widely copied examples stay.
+
+    ``n_chars``, where the table has it, follows the text.  Null texts stay
+    null, and any further columns stay as they are.
+    """
+    used = ("doc_id", "source", "text", *({"n_chars"} & set(docs.columns)))
+    live = F.filter("secrets", lambda s: s["live"])
+    found = credentials.secret_spans(put_aside(docs, *used))
+    masked = {"text": credentials.mask_spans(F.col("text"), live)}
+    if "n_chars" in used:
+        masked["n_chars"] = F.length(masked["text"]).cast(docs.schema["n_chars"].dataType)
+    changed = found.withColumns({c: F.when(F.size(live) > 0, new).otherwise(F.col(c)) for c, new in masked.items()})
+    return put_back(changed, docs.columns, *used)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with the token ids of their texts and the number of ids."""
+    short_batches(spark)
     codec = byte_bpe.BytePairCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     return docs.withColumn("token_ids", codec.encode(F.col("text"))).withColumn("n_tokens", F.size("token_ids").cast("long"))
