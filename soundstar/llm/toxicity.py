@@ -87,7 +87,8 @@ def landmark_table(landmarks: list[bytes]) -> np.ndarray:
     table = np.zeros((1 << 15, len(landmarks)), np.float32)
     np.add.at(table, (found, np.arange(len(landmarks))[:, None]), weights)
     table[0] = 0
-    return table / np.maximum(norms(found, weights), 1e-9)
+    table /= np.maximum(norms(found, weights), 1e-9)
+    return table
 
 
 def likeness(words: list[bytes], table: np.ndarray, block: int = 2048) -> np.ndarray:
