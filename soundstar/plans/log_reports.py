@@ -545,18 +545,22 @@ def catalog_match_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
             .select("play_date", "plays", "matched_plays", "match_rate", "fact_rows"))
 
 
+TRACKED = 10_000
+
+
 def heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
-    """Tracks taking at least half a percent of all plays.
+    """Tracks taking at least half a percent of all plays, found in one scan.
 
-    Counts are exact: the per-track aggregation is combined map-side, so its
-    memory is bounded by the distinct tracks of one task and spills beyond.
+    Every task keeps a frequent-items sketch of fixed size, and the sketches are
+    merged.  Of ``TRACKED`` tracks or fewer the counts are exact.  With more of them
+    they are at most 0.05 % of all plays too high, so no heavy track is missed.
     """
-    pairs = _play_pairs(spark, folder)
-    # The total is one number, aggregated map-side; it is read back and used
-    # as a literal, so no task ever holds every track.
-    total = star.plays(_log(spark, folder)).count()
-    return pairs.where(F.col("n") >= F.lit(total) * 0.005).select(
-        "artist", "song", F.col("n").alias("estimated_plays"), F.lit(total).cast("bigint").alias("total_plays"))
+    track = F.to_json(F.struct("artist", "song"))
+    found = star.plays(_log(spark, folder)).select(track.alias("track")).agg(
+        F.expr(f"approx_top_k(track, 200, {TRACKED})").alias("top"), F.count("*").alias("total_plays"))
+    return (found.select(F.explode("top").alias("t"), "total_plays").where(F.col("t.count") >= F.col("total_plays") * 0.005)
+            .select(F.from_json("t.item", "artist string, song string").alias("track"), "t.count", "total_plays")
+            .select("track.*", F.col("count").alias("estimated_plays"), "total_plays"))
 
 
 def sample_plays_by_level(spark: SparkSession, folder: str, fractions: dict | None = None,

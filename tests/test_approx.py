@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from soundstar.plans import fact_reports, jobs, log_reports
 
@@ -91,3 +92,18 @@ def test_column_statistics_exact_parts(spark, data_dir):
     r = stats[("staging_events", "ts")]
     assert (r["min_value"], r["max_value"], r["max_length"]) == (str(ts_min), str(ts_max), None)
     assert len(stats) == 28
+
+
+def test_heavy_tracks_among_many_light_ones(spark, tmp_root):
+    """Made-up plays: 80 tracks near the half percent, and over three times as many light tracks as are kept."""
+    n, id_ = 600_000, F.col("id")
+    artist = F.when(id_ % 10 < 4, F.concat(F.lit("h"), F.pmod(F.xxhash64("id"), F.lit(80)))).otherwise(
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(35_000)).cast("string"))
+    plays = spark.range(0, n, 1, 12).select(F.lit("NextSong").alias("page"), artist.alias("artist"), F.lit('a "song" \u00e9').alias("song"))
+    plays.write.parquet(f"{tmp_root}/listen_log.parquet")
+    exact = {r["artist"]: r["count"] for r in plays.groupBy("artist").count().collect()}
+    found = log_reports.heavy_hitter_songs(spark, tmp_root).collect()
+    assert {a for a, c in exact.items() if c >= 0.005 * n} <= {r["artist"] for r in found}
+    for r in found:
+        assert r["total_plays"] == n and r["song"] == 'a "song" \u00e9'
+        assert exact[r["artist"]] >= 0.004 * n and abs(r["estimated_plays"] - exact[r["artist"]]) <= 0.0005 * n
