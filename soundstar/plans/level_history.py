@@ -39,6 +39,9 @@ def merge_levels(wh: Warehouse, log: DataFrame, batch: str) -> None:
         wh.record_batch([LEVEL_LOG.name], batch)
     at = F.struct("ts", "level")
     seen = wh.table(LEVEL_LOG.name).select("userId", "ts", "level", at.alias("at"), BATCH)
+    if wh.table(HISTORY.name).isEmpty():
+        wh.overwrite(HISTORY, level_intervals(seen))
+        return
     broken = wh.written(broken_intervals(seen.where(F.col(BATCH) == batch), wh.table(HISTORY.name)), "broken-levels")
     if broken.isEmpty():
         return
