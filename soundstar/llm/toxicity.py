@@ -95,17 +95,21 @@ def likeness(words: list[bytes], table: np.ndarray, block: int = 2048) -> np.nda
     """Normalised kernel, 0 to 1, of words (rows) with the landmarks of a table (columns)."""
     out = np.zeros((len(words), table.shape[1]), np.float32)
     by_length = sorted(range(len(words)), key=lambda k: len(words[k]))
+    highest = table.max(1, initial=0)
     for at in range(0, len(words), block):
-        rows = by_length[at:at + block]
+        rows = np.array(by_length[at:at + block])
         found, weights = subsequences([words[k] for k in rows])
+        # Repeated subsequences only add to a norm, and no landmark has more than the
+        # highest weight of each subsequence: these two bounds settle most words.
+        least = np.sqrt((found > 0) @ weights ** 2)
+        near = np.flatnonzero(highest[found] @ weights > FLOOR * least)
+        rows, found, least = rows[near], found[near], least[near]
         raw = np.zeros((len(rows), table.shape[1]), np.float32)
         for column, weight in zip(found.T, weights):
             raw += weight * table[column]
-        # Repeated subsequences only add to a norm, so this bound settles most words.
-        least = np.sqrt((np.where(found > 0, weights, 0) ** 2).sum(1))
-        close = np.flatnonzero(raw.max(1) > FLOOR * least)
+        close = np.flatnonzero(raw.max(1, initial=0) > FLOOR * least)
         if len(close):
-            out[np.array(rows)[close]] = raw[close] / norms(found[close], weights)[:, None]
+            out[rows[close]] = raw[close] / norms(found[close], weights)[:, None]
     return out
 
 
@@ -185,14 +189,18 @@ def fit_scale(margin: np.ndarray, y: np.ndarray, rounds: int = 100) -> tuple[flo
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", max_texts: int = 20_000, min_texts: int = 5,
-          by_chance: float = 0.01) -> ToxicityModel:
+          by_chance: float = 0.01, named: int = 3) -> ToxicityModel:
     """Train on the texts of at most ``max_texts`` labels (1 toxic, 0 not), chosen by a hash of the id.
 
-    Landmarks are all words that toxic texts have over four times as often as others,
+    Telling words are those that toxic texts have over four times as often as others,
     each in ``min_texts`` toxic texts or more, and in more of them than chance gives
-    to any of the words, so a rare insult counts once enough texts hold it.  Most
-    texts with a word like it, a share of ``REJECT`` at least, must be toxic too.  Rows with a null id or label are left out.  With labels of
-    one class only, or no such words, every text gets the toxic share as its score.
+    to any of the words, so a rare insult counts once enough texts hold it.  Each
+    toxic text names its ``named`` most telling words, and those that ``min_texts``
+    texts name become landmarks.  All words of a text with many toxic copies are telling,
+    but its copies name the same few.  Most texts with a word like a landmark, a share
+    of ``REJECT`` at least, must be toxic too.  Rows with a null id or label are left
+    out.  With labels of one class only, or no such words, every text gets the toxic
+    share as its score.
     """
     @pandas_udf("array<binary>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -204,7 +212,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # At most max_texts ids: the texts stay where they are.
     sample = materialized(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-        .join(F.broadcast(chosen_ids), "id").select("text", "toxic"), "labelled-texts")
+        .join(F.broadcast(chosen_ids), "id").select("text", "toxic", F.monotonically_increasing_id().alias("row")), "labelled-texts")
     n_toxic, n = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if n_toxic in (0, n):
         return ToxicityModel([], np.zeros(0), 0.0, n_toxic / max(1, n))
@@ -218,7 +226,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     surprise = (F.col("toxic") * F.log(F.col("toxic") / both / F.lit(n_toxic / n))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / F.lit(1 - n_toxic / n))).otherwise(0))
     telling = (F.col("toxic") >= min_texts) & (F.col("share") > 0) & (surprise > float(np.log(max(1, words.count()) / by_chance)))
-    candidates = [bytes(row["word"]) for row in words.where(telling).orderBy(F.desc("share"), "word").collect()]
+    best = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("rank"), "word"))), 1, named)
+    names = (sample.where("toxic = 1").select("row", F.explode(distinct_words("text")).alias("word"))
+             .join(words.where(telling).select("word", "share"), "word").groupBy("row").agg(best.alias("best")))
+    candidates = [bytes(row["word"]) for row in names.select(F.explode("best.word").alias("word")).groupBy("word").count()
+                  .where(F.col("count") >= min_texts).orderBy("word").collect()]
 
     @pandas_udf("array<int>")
     def resembled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
