@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from soundstar.llm import byte_bpe, chat, credentials, decontaminate, licenses,
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def test_benchmark_windows_in_slices_equal_brute_force(spark):
+def test_benchmark_windows_equal_brute_force(spark):
     item = "What is the Größe of 3 red apples, and why do they fall down?"
     rows = [(1, f"Intro: {item} -- {item.upper().replace('GRÖSSE', 'Größe')}", 0), (2, "what is the", 0), (3, None, 0),
             (4, "Short one here, short  ONE!", 0), (5, "", 0), (1, "why do they fall", 0)]
@@ -28,20 +30,52 @@ def test_benchmark_windows_in_slices_equal_brute_force(spark):
         words = WORD.findall(text.lower())
         for k in range(max(1, len(words) - 9)):
             windows.setdefault(tuple(words[k:k + 10]), set()).add(i)
-    for slice_bytes in (2_000_000, 1):
-        got = decontaminate.mark_benchmark_passages(docs, bench, slice_bytes=slice_bytes).collect()
-        assert len(got) == len(rows)
-        for row in got:
-            words, hit, items = WORD.findall((row["text"] or "").lower()), set(), set()
-            for window, ids in windows.items():
-                for k in range(len(words) - len(window) + 1):
-                    if tuple(words[k:k + len(window)]) == window:
-                        hit.update(range(k, k + len(window)))
-                        items |= ids
-            hits = row["hits"]
-            assert (hits["n_words"], hits["n_hit"], set(hits["item_ids"])) == (len(words), len(hit), items)
-            assert sum(len(WORD.findall(row["text"][a:b].lower())) for a, b in hits["spans"]) >= len(hit)
+    got = decontaminate.mark_benchmark_passages(docs, bench).collect()
+    assert len(got) == len(rows)
+    for row in got:
+        words, hit, items = WORD.findall((row["text"] or "").lower()), set(), set()
+        for window, ids in windows.items():
+            for k in range(len(words) - len(window) + 1):
+                if tuple(words[k:k + len(window)]) == window:
+                    hit.update(range(k, k + len(window)))
+                    items |= ids
+        hits = row["hits"]
+        assert (hits["n_words"], hits["n_hit"], set(hits["item_ids"])) == (len(words), len(hit), items)
+        assert sum(len(WORD.findall(row["text"][a:b].lower())) for a, b in hits["spans"]) >= len(hit)
     assert decontaminate.mark_benchmark_passages(docs, bench.limit(0)).where("hits.n_hit > 0").count() == 0
+    assert decontaminate.mark_benchmark_passages(docs.limit(0), bench).count() == 0
+    with pytest.raises(ValueError, match="max_bytes"):
+        decontaminate.mark_benchmark_passages(docs, bench, max_bytes=20)
+
+
+def test_windows_of_any_length_equal_brute_force():
+    draw = random.Random(3)
+    for _ in range(500):
+        words, window = [b"w%d" % k for k in range(draw.choice([2, 3, 70]))], draw.choice([1, 2, 3, 5, 10])
+        items = [(k, b" ".join(draw.choices(words, k=draw.randint(0, 16)))) for k in range(draw.randint(0, 5))]
+        doc = draw.choices([*words, b"other"], k=draw.randint(0, 30)) + (draw.choice(items)[1].split() if items else [])
+        hit, found = set(), set()
+        for item, text in items:
+            text = text.split()
+            for at in range(max(1, len(text) - window + 1) if text else 0):
+                part = text[at:at + window]
+                for k in range(len(doc) - len(part) + 1):
+                    if doc[k:k + len(part)] == part:
+                        hit.update(range(k, k + len(part)))
+                        found.add(item)
+        n, runs, got = decontaminate.Windows(items, window).scan(b" ".join(doc))
+        assert (n, got) == (len(doc), sorted(found)) and {k for a, b in runs for k in range(a, b)} == hit
+
+
+def test_a_large_benchmark_takes_one_scan(spark):
+    items = spark.range(20_000).select(F.col("id").alias("item_id"), F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(25)), lambda k: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", k), F.lit(5000)))), " ").alias("text"))
+    docs = items.where("item_id % 50 = 0").select("item_id", F.concat(F.lit("before "), "text", F.lit(" after")).alias("text"))
+    assert items.agg(F.sum(F.length("text"))).first()[0] > 2_500_000
+    marked = decontaminate.mark_benchmark_passages(docs, items)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert marked.where("hits.n_hit = 25 and hits.item_ids = array(item_id)").count() == 400
 
 
 def test_tokens_equal_the_library_on_whole_texts(spark):
