@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,9 +90,14 @@ def fit_model(features: DataFrame, label: str) -> PipelineModel:
 
 
 def apply_model(model: PipelineModel, features: DataFrame, score: str) -> DataFrame:
-    """Add ``score``, the model's probability of the positive class."""
-    return model.transform(features).withColumn(score, vector_to_array("probability")[1]).drop(
-        "_raw", "_x", "rawPrediction", "probability", "prediction")
+    """Add ``score``, the model's probability of the positive class.
+
+    The fitted numbers become a plain column expression, which needs no vectors and no functions outside Spark SQL.
+    """
+    _, scaler, regression = model.stages
+    terms = [(F.col(c) - float(mean)) * float(weight / std)
+             for c, mean, std, weight in zip(FEATURES, scaler.mean, scaler.std, regression.coefficients) if std > 0]
+    return features.withColumn(score, 1 / (1 + F.exp(-sum(terms, F.lit(float(regression.intercept))))))
 
 
 def training_features(behaviour: DataFrame, users: DataFrame, label: str, period: tuple[int, int]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from soundstar.plans import matching, models
@@ -34,6 +35,18 @@ def test_churn_model_ranks_held_out_users(spark, data_dir):
     assert scored.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
 
 
+def test_scores_are_the_models_probabilities_as_a_plain_expression(spark):
+    # Made-up features; one of them never varies.
+    feats = spark.range(60).select(
+        (F.col("id") % 3 == 0).alias("left"),
+        *(F.lit(2.0).alias(c) if k == 4 else (F.col("id") * (k + 3) % 17 / 5.0).alias(c) for k, c in enumerate(models.FEATURES)))
+    model = models.fit_model(feats, "left")
+    scored = models.apply_model(model, feats, "s")
+    want = [r["probability"][1] for r in model.transform(feats).select("probability").collect()]
+    assert [r["s"] for r in scored.collect()] == pytest.approx(want, abs=1e-9)
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_features_cover_one_window_for_everyone(spark):
     # Made-up listeners: one leaves on day 20, one stays to day 90, one is silent at the end.
     day = models.DAY_MS
