@@ -282,14 +282,26 @@ def dedupe_listen_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def users_level_history(spark: SparkSession, folder: str, batch_rows: int = 1 << 28) -> DataFrame:
-    """Subscription levels as validity intervals, merged batch by batch in arrival order into a history table."""
+    """Subscription levels as validity intervals, merged batch by batch in arrival order into a history table.
+
+    A batch is the next ``batch_rows`` rows of the log, over as many files as
+    they fill, as every merge reads the history again.
+    """
     from soundstar.plans.level_history import HISTORY, merge_levels
 
-    log = tables.listen_log_in_arrival_order(spark, folder).withColumn("_batch", F.floor(F.col("_row") / batch_rows))
+    log = tables.listen_log_in_arrival_order(spark, folder)
+    files, total = [], 0
+    for file, rows in log.groupBy("_file").agg(F.max("_row") + 1).orderBy("_file").collect():
+        files.append((file, total, total + rows))
+        total += rows
+    starts = spark.createDataFrame(files, "_file string, _start bigint, _end bigint")
+    placed = log.join(F.broadcast(starts), "_file").withColumn("_place", F.col("_start") + F.col("_row"))
     wh = new_warehouse(spark, "levels")
-    for row in log.select("_file", "_batch").distinct().orderBy("_file", "_batch").collect():
-        part = log.where((F.col("_file") == row["_file"]) & (F.col("_batch") == row["_batch"]))
-        merge_levels(wh, part, f"{row['_file'].rsplit('/', 1)[-1]}-{row['_batch']}")
+    for first in range(0, max(total, 1), batch_rows):
+        last = first + batch_rows - 1
+        held = [file for file, start, end in files if start <= last and end > first] or [""]  # only these are read
+        merge_levels(wh, placed.where(F.col("_file").between(held[0], held[-1]) & F.col("_place").between(first, last)),
+                     f"rows-{first}")
     return wh.table(HISTORY.name)
 
 

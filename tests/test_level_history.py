@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from soundstar.plans import jobs, level_history
 from soundstar.plans.level_history import HISTORY, merge_levels
 from soundstar.plans.log_reports import level_intervals
 from soundstar.plans.warehouse import Warehouse
@@ -43,3 +44,15 @@ def test_late_rows_close_split_and_join_intervals(spark, tmp_root):
     assert after("closes", (40, "paid")) == [("free", 10, False), ("paid", 40, True)]
     assert after("splits", (25, "paid")) == [("free", 10, False), ("paid", 25, False), ("free", 30, False), ("paid", 40, True)]
     assert after("earlier", (5, "free"), (2, "paid"))[:2] == [("paid", 2, False), ("free", 5, False)]
+
+
+@pytest.mark.parametrize(("batch_rows", "merges"), [(1000, 1), (50, 3)])
+def test_small_files_share_a_merge(spark, tmp_root, monkeypatch, batch_rows, merges):
+    rng = random.Random(5)
+    log = [(rng.choice(["1", "2"]), rng.randrange(90) * 1_800_000, rng.choice(["free", "paid"])) for _ in range(120)]
+    spark.createDataFrame(log, LOG).repartition(4).write.parquet(tmp_root + "/listen_log.parquet")
+    batches = []
+    monkeypatch.setattr(level_history, "merge_levels", lambda wh, rows, name: (batches.append(name), merge_levels(wh, rows, name)))
+    got = jobs.users_level_history(spark, tmp_root, batch_rows)
+    assert rows(got) == rows(level_intervals(spark.createDataFrame(log, LOG)))
+    assert len(batches) == merges
