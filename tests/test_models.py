@@ -106,3 +106,14 @@ def test_fuzzy_match_sees_through_notes_in_the_catalog_and_an_edit_in_each_field
     unmatched = spark.createDataFrame([(a, s, 1) for a, s in expected], "artist string, song string, plays bigint")
     got = {(r["artist"], r["song"]): r["matched_song_id"] for r in matching.fuzzy_matches(unmatched, catalog).collect()}
     assert got == expected
+
+
+def test_fuzzy_match_keeps_the_many_keys_of_a_catalog_off_the_driver(spark):
+    # Made-up catalog and play pairs; several song ids share one text.
+    rows = [(f"Lanterns {k % 50}", f"Harbour Lights Garden {k % 50}", f"SO{k:03}") for k in range(200)]
+    catalog = spark.createDataFrame(rows, "artist_name string, title string, song_id string")
+    unmatched = spark.createDataFrame([("Lantern 7", "Harbour Light Garden 7", 1)], "artist string, song string, plays bigint")
+    found = matching.fuzzy_matches(unmatched, catalog)
+    assert [r["matched_song_id"] for r in found.collect()] == ["SO007"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
