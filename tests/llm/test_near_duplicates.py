@@ -31,6 +31,15 @@ def test_components_of_a_chain_a_star_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_the_driver_holds_no_table_of_links_or_fingerprints(spark):
+    links = spark.range(50).selectExpr("id AS a", "id + 1 AS b")
+    prints = spark.range(50).selectExpr("id", "id * 3 AS fp")
+    for df in (connected_components(links), simhash.near_duplicate_components(prints)):
+        assert df.count() == len(df.collect()) > 0
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_count_vectors_bound_the_differing_bits(spark):
     rng = random.Random(3)
     rows = [(rng.getrandbits(64) - 2**63, rng.getrandbits(64) - 2**63) for _ in range(200)] + [(-1, 0), (0, 0)]
