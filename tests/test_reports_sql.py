@@ -14,6 +14,7 @@ import duckdb
 import pytest
 
 from soundstar.plans import fact_reports, jobs, log_reports
+from tests.fixtures import LOG_SCHEMA, log_row
 
 SQL = {**vars(fact_reports), **vars(log_reports)}
 CASES = [(m, name) for m in (fact_reports, log_reports) for name in dir(m)
@@ -57,3 +58,26 @@ def test_report_equals_reference_sql(spark, data_dir, tables, module, name):
     assert len(a) == len(b)
     for x, y in zip(a, b):
         assert all(_close(p, q) for p, q in zip(x, y)), (x, y)
+
+
+def test_log_repeats_are_told_from_records_that_differ_in_a_column_not_reported(spark, tmp_root):
+    # Made-up plays: the first two are repeats; in the others a text stands in another column or is missing.
+    play = dict(artist="a", song="s", userId="1", ts=5_000, length=60.0)
+    rows = [log_row(**play, location="x"), log_row(**play, location="x"), log_row(**play, userAgent="x"), log_row(**play)]
+    spark.createDataFrame(rows, LOG_SCHEMA).write.parquet(f"{tmp_root}/listen_log.parquet")
+    summary = log_reports.session_summary(spark, tmp_root)
+    assert [(r["events"], r["plays"], r["songs"]) for r in summary.collect()] == [(3, 3, 1)]
+    peaks = log_reports.peak_concurrent_listeners(spark, tmp_root)
+    assert [(r["peak_plays"], r["peak_listeners"]) for r in peaks.collect()] == [(3, 1)]
+    for report in (summary, peaks):  # long texts stay out of the shuffles
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Aggregate" in line and "userAgent" in line]
+
+
+def test_peaks_with_overlaps_gaps_and_unknown_listeners(spark, tmp_root):
+    # Made-up plays as (user, start and length in seconds); one crosses into the next hour.
+    plays = [("1", 0, 100), ("1", 50, 10), ("1", 100, 100), ("2", 150, 100), ("", 160, 20), (None, 160, 20), ("1", 3_590, 30)]
+    spark.createDataFrame([log_row(artist="a", song="s", userId=u, ts=s * 1000, length=float(n)) for u, s, n in plays],
+                          LOG_SCHEMA).write.parquet(f"{tmp_root}/listen_log.parquet")
+    peaks = log_reports.peak_concurrent_listeners(spark, tmp_root).orderBy("hour_start").collect()
+    assert [(r["peak_plays"], r["peak_listeners"]) for r in peaks] == [(4, 2), (1, 1)]
