@@ -222,3 +222,11 @@ def test_language_model_is_a_distribution_and_counts_are_exact(spark):
     short = [b"", *(bytes([b]) for b in range(256) if b not in (10, 32))]
     assert 0 < (10 ** mixer.log10_probability(short)).sum() <= 1 + 1e-6
     assert mixing_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_language_model_weighs_its_predictors_by_every_word(spark):
+    words = [(f"word{k}".encode(), 1 + k % 3) for k in range(21_000)] + [(b"", 5), (b"unseen", 0)]
+    counts = spark.createDataFrame(words, "word binary, n bigint")
+    mixer = mixing_lm.learnt_mixer(counts, len(words) - 1, 8_000)
+    seen = mixer.seen.sum() - mixing_lm.BitMixer(mixer.counts).seen.sum()
+    assert seen == pytest.approx(sum(8 * n * (len(word) + 1) for word, n in words), abs=1e-3)
