@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from soundstar.plans import fact_reports, jobs, log_reports
-from tests.fixtures import LOG_SCHEMA, log_row
+from tests.fixtures import LOG_SCHEMA, SONG_SCHEMA, log_row, song_row
 
 SQL = {**vars(fact_reports), **vars(log_reports)}
 CASES = [(m, name) for m in (fact_reports, log_reports) for name in dir(m)
@@ -81,3 +81,19 @@ def test_peaks_with_overlaps_gaps_and_unknown_listeners(spark, tmp_root):
                           LOG_SCHEMA).write.parquet(f"{tmp_root}/listen_log.parquet")
     peaks = log_reports.peak_concurrent_listeners(spark, tmp_root).orderBy("hour_start").collect()
     assert [(r["peak_plays"], r["peak_listeners"]) for r in peaks] == [(4, 2), (1, 1)]
+
+
+def _write_plays(spark, folder, plays, songs):
+    # Made-up tables.
+    spark.createDataFrame([log_row(**p) for p in plays], LOG_SCHEMA).write.parquet(f"{folder}/listen_log.parquet")
+    spark.createDataFrame(songs, SONG_SCHEMA).write.parquet(f"{folder}/song_records.parquet")
+
+
+def test_weekly_chart_ranks_only_the_week_before_and_builds_the_fact_once(spark, tmp_root):
+    # Made-up plays in the first, second and fourth week.
+    week = 7 * 86_400_000
+    _write_plays(spark, tmp_root, [dict(artist="a", song="s", userId="1", ts=5 * week + w * week) for w in (0, 1, 3)],
+                 [song_row("AR1", "SO1", "s", "a")])
+    chart = fact_reports.weekly_song_chart(spark, tmp_root)
+    assert [(r["rank"], r["previous_rank"]) for r in chart.orderBy("week_start").collect()] == [(1, None), (1, 1), (1, None)]
+    assert chart._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2  # the log and the catalog
