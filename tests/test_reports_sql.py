@@ -97,3 +97,13 @@ def test_weekly_chart_ranks_only_the_week_before_and_builds_the_fact_once(spark,
     chart = fact_reports.weekly_song_chart(spark, tmp_root)
     assert [(r["rank"], r["previous_rank"]) for r in chart.orderBy("week_start").collect()] == [(1, None), (1, 1), (1, None)]
     assert chart._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2  # the log and the catalog
+
+
+def test_listener_summary_tells_plays_apart_by_texts_that_it_does_not_move(spark, tmp_root):
+    # Made-up plays: the first two are repeats; in the others a text stands in another column or is missing.
+    play = dict(artist="a", song="s", userId="1", ts=5_000)
+    _write_plays(spark, tmp_root, [dict(play, location="x"), dict(play, location="x"), dict(play, userAgent="x"), play],
+                 [song_row("AR1", "SO1", "s", "a")])
+    summary = fact_reports.user_listening_summary(spark, tmp_root)
+    assert [(r["plays"], r["songs"]) for r in summary.collect()] == [(3, 1)]
+    assert "xxhash64" in summary._jdf.queryExecution().optimizedPlan().toString()
