@@ -107,3 +107,14 @@ def test_listener_summary_tells_plays_apart_by_texts_that_it_does_not_move(spark
     summary = fact_reports.user_listening_summary(spark, tmp_root)
     assert [(r["plays"], r["songs"]) for r in summary.collect()] == [(3, 1)]
     assert "xxhash64" in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_delivery_counts_tell_records_apart_in_every_column(spark):
+    # Made-up records of one session and hour: two repeats, others that differ in one column.
+    rows = [log_row("a", "s", ts=1), log_row("a", "s", ts=1), log_row("a", "s ", ts=1), log_row(None, "s", ts=1),
+            log_row("a", "s", ts=1, userAgent="x"), log_row("a", "s", ts=1, registration=2.0)]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    out = log_reports.dedupe_rows(log)
+    assert out.columns == [*log.columns, "copies"]
+    assert {tuple(r)[:-1]: r["copies"] for r in out.collect()} == {r: rows.count(r) for r in rows}
+    assert "collect_list" in out._jdf.queryExecution().optimizedPlan().toString()  # a session's texts are moved once
