@@ -123,7 +123,7 @@ def songplays_duration_checked(spark: SparkSession, folder: str) -> DataFrame:
     """Fact whose catalog match also needs |length - duration| <= 2 seconds."""
     events, songs = _inputs(spark, folder)
     wh = new_warehouse(spark, "checked")
-    rows = star.songplay_rows(events, songs, duration_tolerance=2.0, deduplicate=False)
+    rows = star.compact_songplay_rows(events, songs, duration_tolerance=2.0)
     wh.append(SONGPLAYS, pipeline.keyed_songplays(rows))
     return wh.table("songplays")
 

@@ -67,7 +67,7 @@ def build_table(wh: Warehouse, table: str, events: DataFrame, songs: DataFrame,
         start = 0
         if mode == "append" and before:
             start = wh.max_value("songplays", "songplay_id") + 1
-        rows = keyed_songplays(star.songplay_rows(events, songs, deduplicate=False), start)
+        rows = keyed_songplays(star.compact_songplay_rows(events, songs), start)
     else:
         rows = star_rows(table, events, songs)
     if mode == "append":

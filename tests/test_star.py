@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from soundstar.plans import pipeline, star
 from soundstar.plans.warehouse import Warehouse
-from tests.fixtures import golden_log, golden_songs
+from tests.fixtures import LOG_SCHEMA, golden_log, golden_songs, log_row
 
 
 def rows(df, *cols):
@@ -185,6 +185,19 @@ def test_null_artist_never_matches(spark):
     assert star.songplay_rows(log, songs).count() == 0
 
 
+def test_plays_keep_their_own_texts(spark):
+    # Made-up plays whose level, user and texts change or are missing within one session.
+    texts = [dict(userId=u, level=v, location=place, userAgent=agent, sessionId=s)
+             for u in ("7", "", None) for v in ("free", None) for s in (10, None)
+             for place, agent in (("x", None), (None, "x"), (None, None), ("x", "x"))]
+    log = spark.createDataFrame([log_row("Beta", "Same", ts=k % 5 * 1000, length=180.0, **t)
+                                 for k, t in enumerate(texts * 2)], LOG_SCHEMA)
+    for tolerance in (None, 1.0):
+        want = star.songplay_rows(log, golden_songs(spark), tolerance, deduplicate=False)
+        got = star.compact_songplay_rows(log, golden_songs(spark), tolerance)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_resume_after_stop_inside_a_table(spark, tmp_root, monkeypatch):
     wh = Warehouse(spark, tmp_root + "/wh", db="golden_resume_mid")
     log, songs = golden_log(spark), golden_songs(spark)
