@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from soundstar.plans import jobs, log_reports, pipeline, star
+from soundstar.plans import jobs, log_reports, pipeline, refresh, star
 from soundstar.plans.warehouse import Warehouse
 from soundstar.sources import tables
 from tests.fixtures import golden_log, golden_songs
@@ -40,6 +40,18 @@ def test_plays_meet_the_catalog_without_their_long_texts(spark, tmp_root, monkey
     assert moved and not any(text in left for left in moved for text in ("location", "user_agent", "userAgent"))
 
 
+def test_first_batch_drops_repeated_facts_only_once(spark, tmp_root, monkeypatch):
+    seen = _rows_given_keys(monkeypatch)
+    wh = Warehouse(spark, tmp_root + "/wh", db="first_batch")
+    wh.reset(batched=True)
+    refresh.refresh_star(wh, *jobs.staging_from_tables(golden_log(spark), golden_songs(spark)), "first")
+    top = seen[0]._jdf.queryExecution().optimizedPlan()
+    while top.nodeName() == "Project":
+        top = top.children().apply(0)
+    assert top.nodeName() != "Aggregate"
+    assert wh.table("songplays").count() == 4
+
+
 def test_fact_scan_pushes_page_filter_and_prunes_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(star.songplay_rows(tables.listen_log(spark, folder), tables.song_records(spark, folder)))
