@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from soundstar.plans import jobs, log_reports, pipeline, refresh, star
+from soundstar.plans.audit import with_dimensions
 from soundstar.plans.warehouse import Warehouse
 from soundstar.sources import tables
 from tests.fixtures import golden_log, golden_songs
@@ -52,6 +53,13 @@ def test_first_batch_drops_repeated_facts_only_once(spark, tmp_root, monkeypatch
     assert wh.table("songplays").count() == 4
 
 
+def test_fact_meets_songs_and_artists_in_one_join(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root + "/wh", db="wide_rows")
+    pipeline.build_star(wh, golden_log(spark), golden_songs(spark))
+    facts = [condition for condition, left in _joins(with_dimensions(wh)) if "songplay_id" in left]
+    assert len(facts) == 3
+
+
 def test_fact_scan_pushes_page_filter_and_prunes_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(star.songplay_rows(tables.listen_log(spark, folder), tables.song_records(spark, folder)))
